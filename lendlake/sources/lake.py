@@ -40,17 +40,28 @@ def table_exists(spark: SparkSession, layer: str, table: str) -> bool:
     return spark.catalog.tableExists(f"{layer}.{table}")
 
 
+def _is_partitioned(spark: SparkSession, name: str) -> bool:
+    return any(c.isPartition for c in spark.catalog.listColumns(name))
+
+
 def point_table(spark: SparkSession, layer: str, table: str, path: str) -> None:
-    """Make ``layer.table`` read the Parquet data at ``path``."""
+    """Make ``layer.table`` read the Parquet data at ``path``.
+
+    An unpartitioned table with an unchanged schema is repointed in place;
+    otherwise the (external) table definition is replaced, which never
+    deletes data.  Partition folders such as ``batch_id=N`` are registered.
+    """
     name = f"`{layer}`.`{table}`"
     if table_exists(spark, layer, table):
         new_schema = spark.read.parquet(path).schema
-        if spark.table(name).schema == new_schema:
+        if not _is_partitioned(spark, name) and spark.table(name).schema == new_schema:
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             spark.sql(f"REFRESH TABLE {name}")
             return
         spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    if _is_partitioned(spark, name):
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def write_version(df: DataFrame, layer: str, table: str,
