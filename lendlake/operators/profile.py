@@ -215,17 +215,24 @@ def column_cardinality(df: DataFrame) -> DataFrame:
                     F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct")))
 
 
-def column_cardinality_approx(df: DataFrame, table_name: str, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-missing values per column."""
-    fields = df.schema.fields
-    agg = df.agg(*[
-        F.approx_count_distinct(
-            _value_key(present(_q(f.name), f.dataType), f.dataType), rsd).alias(f"d{i}")
-        for i, f in enumerate(fields)])
-    structs = [F.struct(F.lit(table_name).alias("table_name"), F.lit(f.name).alias("column_name"),
-                        F.col(f"d{i}").alias("n_distinct_est"))
-               for i, f in enumerate(fields)]
-    return _rows_from_struct_array(agg, structs)
+def value_keys(df: DataFrame, table_name: str) -> DataFrame:
+    """table_name, column_name, v: every non-missing value as a comparable text key."""
+    pairs = F.array(*[
+        F.struct(F.lit(table_name).alias("table_name"), F.lit(f.name).alias("column_name"),
+                 _value_key(present(_q(f.name), f.dataType), f.dataType).alias("v"))
+        for f in df.schema.fields])
+    return df.select(F.inline(pairs))
+
+
+def column_cardinality_approx(values: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """HyperLogLog++ estimate of distinct values per (table_name, column_name).
+
+    ``values`` comes from ``value_keys``.  One sketch expression, grouped by
+    column: each task keeps one small sketch per column and only those cross
+    the shuffle.
+    """
+    return values.groupBy("table_name", "column_name").agg(
+        F.approx_count_distinct("v", rsd).alias("n_distinct_est"))
 
 
 def target_rate_by_category(df: DataFrame, label: str = "target") -> DataFrame:

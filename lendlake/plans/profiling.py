@@ -77,12 +77,11 @@ def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values of every column of every typed source."""
-    parts = [profile.column_cardinality_approx(read_table(spark, data_dir, t), t)
-             for t in TYPED_SOURCES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    values = None
+    for t in TYPED_SOURCES:
+        part = profile.value_keys(read_table(spark, data_dir, t), t)
+        values = part if values is None else values.unionByName(part)
+    return profile.column_cardinality_approx(values)
 
 
 def numeric_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
