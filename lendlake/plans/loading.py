@@ -66,7 +66,7 @@ def application_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload staging.application_intake only when every key and value check passes."""
     lines = _lines(spark, data_dir)
     header = intake.header_columns(lines)
-    typed = intake.typed_with_reasons(intake.split_records(lines, header), header)
+    typed = intake.typed_records(lines, materialize=True)
     columns = [h.lower() for h in header]
     well = F.col("is_malformed") == F.lit(False)
     per_key = typed.groupBy(F.col("sk_id_curr").alias("__k"), F.col("is_malformed").alias("__m")).agg(
@@ -174,7 +174,7 @@ def application_first_column_load(spark: SparkSession, data_dir: str) -> DataFra
 
 def load_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records loaded and rejected per delivered file under the chunked-load rules."""
-    marked = loading.first_acceptable_per_key(intake.typed_records(_lines(spark, data_dir)))
+    marked = loading.first_acceptable_per_key(intake.typed_records(_lines(spark, data_dir), materialize=True))
     return loading.batch_audit(marked)
 
 
@@ -186,7 +186,7 @@ def clean_typed_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged application text typed into clean.applications; failures to clean.application_rejects."""
     lines = _lines(spark, data_dir)
     header = intake.header_columns(lines)
-    typed = intake.typed_with_reasons(intake.split_records(lines, header), header)
+    typed = intake.typed_records(lines, materialize=True)
     columns = [h.lower() for h in header]
     clean, rejects = loading.clean_records(typed, columns)
     lake.replace_table(rejects, "clean", "application_rejects")

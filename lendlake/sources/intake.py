@@ -17,6 +17,7 @@ from lendlake.functions.conform import (
 from lendlake.functions.csvline import split_fields
 from lendlake.functions.kinds import DECIMAL_PATTERN, FLOAT64, INT64, INTEGER_PATTERN, OBJECT
 from lendlake.functions.missing import token_to_null
+from lendlake.session import ensure_checkpoint_dir
 
 FILE = "file_name"
 LINE_NO = "line_no"
@@ -192,6 +193,17 @@ def typed_with_reasons(records: DataFrame, header: list[str], key: str = "sk_id_
         F.array_compact(F.array(*reasons)).alias("reasons"))
 
 
-def typed_records(lines: DataFrame, key: str = "sk_id_curr", label: str = "target") -> DataFrame:
+def typed_records(lines: DataFrame, key: str = "sk_id_curr", label: str = "target",
+                  materialize: bool = False) -> DataFrame:
+    """Every data line typed with its reasons.
+
+    With ``materialize`` the typed rows are written once to the shared
+    checkpoint folder, so jobs that read them several times (aggregate, join
+    back, split into clean and rejects) parse each line only once.
+    """
     header = header_columns(lines)
-    return typed_with_reasons(split_records(lines, header), header, key, label)
+    typed = typed_with_reasons(split_records(lines, header), header, key, label)
+    if materialize:
+        ensure_checkpoint_dir(lines.sparkSession)
+        typed = typed.checkpoint(eager=True)
+    return typed
