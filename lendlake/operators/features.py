@@ -33,16 +33,29 @@ def _ratio(num: str, den: str) -> Column:
 # Applications
 # --------------------------------------------------------------------------
 
-def unique_applicant_rows(apps: DataFrame, key: str = KEY) -> DataFrame:
-    """One row per key: exact copies count once, keys with differing rows are dropped.
-
-    A single aggregate per key keeps the smallest and largest whole row; they
-    are equal exactly when every row of the key is the same.
+def single_version_rows(df: DataFrame, key: str, columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """(kept, conflicting_keys) for rows grouped by ``key``.
+
+    A key whose rows are all equal on ``columns`` (default: every column)
+    keeps one row; a key with two or more different rows goes to
+    ``conflicting_keys``.  One aggregate per key keeps the smallest and largest
+    row; they are equal exactly when all the key's rows are the same.  The key
+    column is projected from the aggregate itself, so the result stays
+    hash-partitioned on it and later joins on the key need no new shuffle.
     """
-    row = F.struct(*[F.col(f"`{c}`") for c in apps.columns])
-    per_key = (apps.filter(F.col(key).isNotNull())
+    columns = columns or df.columns
+    row = F.struct(*[F.col(f"`{c}`") for c in columns])
+    per_key = (df.filter(F.col(key).isNotNull())
                .groupBy(key).agg(F.min(row).alias("lo"), F.max(row).alias("hi")))
-    return per_key.filter(F.col("lo").eqNullSafe(F.col("hi"))).select("lo.*")
+    same = F.col("lo").eqNullSafe(F.col("hi"))
+    kept = per_key.filter(same).select(
+        *[F.col(key) if c == key else F.col(f"lo.`{c}`").alias(c) for c in columns])
+    return kept, per_key.filter(~same).select(key)
+
+
+def unique_applicant_rows(apps: DataFrame, key: str = KEY) -> DataFrame:
+    """One row per key: exact copies count once, keys with differing rows are dropped."""
+    return single_version_rows(apps, key)[0]
 
 
 def application_features(apps: DataFrame, with_label: bool = True) -> DataFrame:

@@ -18,6 +18,7 @@ from lendlake.functions.conform import (
     BIGINT, DECIMAL, DECIMAL_TYPE, SMALLINT, STRING, decimal_from_text, integral_from_text,
     text_too_long,
 )
+from lendlake.operators.features import single_version_rows
 from lendlake.sources import lake
 from lendlake.sources.intake import FILE, LINE_NO
 
@@ -223,10 +224,7 @@ def clean_records(typed: DataFrame, columns: list[str], key: str = KEY) -> tuple
     """
     ok = F.size("reasons") == 0
     accepted = typed.filter(ok)
-    row = F.struct(*[F.col(f"`{c}`") for c in columns])
-    per_key = accepted.groupBy(key).agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
-    clean = per_key.filter(F.col("lo").eqNullSafe(F.col("hi"))).select("lo.*")
-    dup_keys = per_key.filter(~F.col("lo").eqNullSafe(F.col("hi"))).select(key)
+    clean, dup_keys = single_version_rows(accepted, key, columns)
     dup_records = accepted.join(dup_keys, key, "left_semi").withColumn(
         "reasons", F.array(F.lit("duplicate_key")))
     rejects = typed.filter(~ok).unionByName(dup_records).select(

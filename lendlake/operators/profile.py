@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from lendlake.functions.kinds import kind_of, numeric_columns, string_columns
 from lendlake.functions.missing import is_floating, missing, present
+from lendlake.session import ensure_checkpoint_dir
 
 
 def _q(name: str) -> Column:
@@ -280,7 +281,11 @@ def profile_report(df: DataFrame, label: str = "target", k: int = 15) -> DataFra
     spark = df.sparkSession
     fields = df.schema.fields
     texts = string_columns(df.schema)
-    parts = profile_partials(df, label)
+    # The partials are one row per label value; writing them once to the
+    # shared checkpoint folder lets every report section read them without
+    # scanning the table again.
+    ensure_checkpoint_dir(spark)
+    parts = profile_partials(df, label).checkpoint(eager=True)
     totals = parts.agg(
         F.sum("n").alias("n_rows"),
         *[F.sum(f"m{i}").alias(f"m{i}") for i in range(len(fields))],

@@ -13,6 +13,7 @@ from lendlake.functions.conform import DECIMAL_TYPE, round_half_even_2
 from lendlake.operators import loading
 from lendlake.operators.checks import check_unique_key
 from lendlake.plans.intake import FIRST_LOAD_COLUMNS, stage_text
+from lendlake.session import ensure_checkpoint_dir
 from lendlake.sources import intake, lake
 from lendlake.sources.tables import INTAKE, read_table
 
@@ -145,6 +146,9 @@ def application_first_column_load(spark: SparkSession, data_dir: str) -> DataFra
         round_half_even_2(F.col("amt_income_total").cast("double")).cast(DECIMAL_TYPE).alias("amt_income_total"),
         F.col("name_contract_type").cast("string").alias("name_contract_type"),
         F.col("code_gender").cast("string").alias("code_gender"))
+    # Checked, counted, appended and returned: parse the delivery only once.
+    ensure_checkpoint_dir(spark)
+    rows = rows.checkpoint(eager=True)
     wide_spec = loading.staging_spec(read_table(spark, data_dir, "application_train").schema)
     if lake.table_exists(spark, "staging", "application_first_load"):
         wide = spark.table("staging.application_first_load")
