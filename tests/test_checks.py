@@ -31,7 +31,7 @@ def test_constraints_rules(spark):
                    ("x", "range"): 1, ("s", "max_length"): 1}
 
 
-@pytest.mark.parametrize("name", ["check_unique_key", "orphan_history_rows"])
+@pytest.mark.parametrize("name", ["check_unique_key", "orphan_history_rows", "duplicate_row_report"])
 def test_matches_reference_sql(spark, odd, name):
     got = to_pandas(getattr(plans, name)(spark, odd))
     want = duck(odd).execute(reference_sql(name)).df()

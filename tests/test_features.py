@@ -8,7 +8,7 @@ from lendlake.plans import features as plans
 from lendlake.plans.sql import reference_sql
 from tests.helpers import assert_same, duck, to_pandas
 
-SQL_BACKED = ["bureau_balance_status_rollup", "bureau_features", "previous_loan_features",
+SQL_BACKED = ["application_features", "bureau_balance_status_rollup", "bureau_features", "previous_loan_features",
               "pos_cash_features", "installment_features", "card_utilization_features"]
 
 

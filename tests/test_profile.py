@@ -45,11 +45,20 @@ def test_type_histogram_on_application_layout(spark, sf001):
     assert got == [("float64", 65), ("int64", 41), ("object", 16)]
 
 
-@pytest.mark.parametrize("name", ["table_shape", "class_balance"])
-def test_matches_reference_sql(spark, odd, name):
+@pytest.mark.parametrize("name,key", [("table_shape", ["n_rows"]), ("class_balance", ["value"]),
+                                      ("max_text_length", ["column_name"]),
+                                      ("target_rate_by_category", ["column_name", "value"])])
+def test_matches_reference_sql(spark, odd, name, key):
     got = to_pandas(getattr(profiling, name)(spark, odd))
     want = duck(odd).execute(reference_sql(name)).df()
-    assert_same(got, want, list(got.columns[:1]))
+    assert_same(got, want, key)
+
+
+def test_text_columns_match_reference_sql(spark, odd):
+    got = to_pandas(profiling.select_text_columns(spark, odd)).fillna("<null>")
+    want = duck(odd).execute(reference_sql("select_text_columns")).df().fillna("<null>")
+    assert list(got.columns) == list(want.columns)
+    assert sorted(map(tuple, got.to_numpy().tolist())) == sorted(map(tuple, want.to_numpy().tolist()))
 
 
 def test_report_agrees_with_single_queries(spark, odd):
