@@ -242,3 +242,23 @@ def stage_text_sources(spark: SparkSession, csv_sources: dict[str, str], source_
         reports.append((INTAKE, n_lines, staged.count(), len(staged.columns) - 4))
     out = spark.createDataFrame(reports, "source string, n_rows_source bigint, n_rows_staged bigint, n_columns int")
     return out.withColumn("matched", F.col("n_rows_source") == F.col("n_rows_staged"))
+
+
+def conform_to_table_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The applications table in its staging types: key BIGINT, label SMALLINT,
+    integers BIGINT, doubles DECIMAL(14,3) (half away from zero; NaN and values
+    that do not fit become NULL), text unchanged."""
+    apps = read_table(spark, data_dir, "application_train")
+    return loading.conform_typed(apps, loading.staging_spec(apps.schema))
+
+
+def rejected_records_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected intake records per file, reason and column, under the clean-layer rules."""
+    lines = _lines(spark, data_dir)
+    header = intake.header_columns(lines)
+    typed = intake.typed_records(lines, materialize=True)
+    _, rejects = loading.clean_records(typed, [h.lower() for h in header])
+    reasons = rejects.select("source_file", F.explode("reasons").alias("r"))
+    parts = F.split(F.col("r"), ":")
+    return (reasons.groupBy("source_file", parts[0].alias("reason"), F.get(parts, 1).alias("column_name"))
+            .agg(F.count(F.lit(1)).alias("n_records")))

@@ -93,3 +93,27 @@ def test_clean_installments_law(spark, odd):
     quarantined = spark.table("clean.installments_payments_quarantine")
     distinct = spark.read.parquet(f"{odd}/installments_payments.parquet").distinct()
     assert clean.count() + quarantined.count() == distinct.count()
+
+
+def test_conform_to_table_types(spark, odd):
+    typed = plans.conform_to_table_types(spark, odd)
+    types = dict((f.name, f.dataType.simpleString()) for f in typed.schema.fields)
+    assert types["sk_id_curr"] == "bigint" and types["target"] == "smallint"
+    assert types["amt_credit"] == "decimal(14,3)" and types["name_contract_type"] == "string"
+    raw = spark.read.parquet(f"{odd}/application_train.parquet")
+    assert typed.count() == raw.count()
+    nan_rows = raw.filter(F.isnan("amt_annuity")).count()
+    null_after = typed.filter(F.col("amt_annuity").isNull()).count()
+    assert null_after == raw.filter(F.col("amt_annuity").isNull()).count() + nan_rows
+
+
+def test_rejected_records_report_counts_rejects(spark, odd):
+    report = plans.rejected_records_report(spark, odd)
+    lines = spark.read.parquet(f"{odd}/intake_lines.parquet")
+    header = intake.header_columns(lines)
+    typed = intake.typed_records(lines)
+    _, rejects = loading.clean_records(typed, [h.lower() for h in header])
+    n_reasons = rejects.select(F.explode("reasons")).count()
+    assert report.agg(F.sum("n_records")).first()[0] == n_reasons
+    assert {r.reason for r in report.collect()} <= {"malformed", "null_key", "null_target", "text_too_long",
+                                                    "bad_value", "duplicate_key"}
