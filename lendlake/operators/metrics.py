@@ -71,22 +71,17 @@ def roc_auc(scored: DataFrame, partitions: int | None = None) -> DataFrame:
                F.col("wins") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("roc_auc"))
 
 
-def roc_auc_binned(scored: DataFrame, digits: int = 4) -> DataFrame:
+def roc_auc_binned(scored: DataFrame, digits: int = 4, partitions: int | None = None) -> DataFrame:
     """n_pos, n_neg (exact) and roc_auc_est from scores rounded to ``digits`` places.
 
-    One pass over the rows; pairs within one bin count as ties.  The bin table
-    has one row per occupied bin (at most range * 10**digits + 1), so its
-    running sums are computed in one small task.
+    The rows are read once and reduced to one row per occupied bin; pairs
+    within a bin count as ties, so the error is at most half the share of
+    positive-negative pairs that share a bin.  The bins then go through the
+    same range-partitioned prefix sums as the exact metric.
     """
-    bins = (scored.groupBy(F.round(SCORE, digits).alias("bin"))
-            .agg(F.count_if(F.col(LABEL) == 1).alias("pos"), F.count_if(F.col(LABEL) != 1).alias("neg")))
-    below = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    every = Window.partitionBy()
-    ranked = bins.select(
-        "pos", "neg",
-        F.coalesce(F.sum("neg").over(below), F.lit(0)).alias("neg_below"),
-        F.sum("pos").over(every).alias("n_pos"), F.sum("neg").over(every).alias("n_neg"))
-    agg = ranked.agg(
+    binned = scored.select(F.round(SCORE, digits).alias(SCORE), LABEL)
+    sums = with_prefix_sums(score_counts(binned), partitions)
+    agg = sums.agg(
         F.coalesce(F.max("n_pos"), F.lit(0)).cast("bigint").alias("n_pos"),
         F.coalesce(F.max("n_neg"), F.lit(0)).cast("bigint").alias("n_neg"),
         F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("wins"))

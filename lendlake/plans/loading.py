@@ -124,7 +124,7 @@ def application_smoke_load(spark: SparkSession, data_dir: str, n: int = 100) ->
             problems.append(f"{checks['bad']} records breaking a column constraint")
         if problems:
             return spark.createDataFrame([(False, 0, "; ".join(problems))], schema)
-        lake.replace_table(scratch.unionByName(typed.select(*columns)), "staging", "application_smoke")
+        typed.select(*scratch.columns).write.insertInto("staging.application_smoke")
         return spark.createDataFrame([(True, checks["n"], None)], schema)
     except Exception as exc:  # the trial load reports every failure instead of raising
         return spark.createDataFrame([(False, 0, f"{type(exc).__name__}: {exc}"[:2000])], schema)
@@ -169,7 +169,7 @@ def application_first_column_load(spark: SparkSession, data_dir: str) -> DataFra
         filled = rows.select(*[
             (F.col(c.name) if c.name in rows.columns else F.lit(None)).cast(c.data_type).alias(c.name)
             for c in wide_spec])
-        lake.replace_table(wide.unionByName(filled), "staging", "application_first_load")
+        filled.write.insertInto("staging.application_first_load")
     lake.replace_table(
         spark.createDataFrame([(not reasons, "; ".join(reasons) or None)], "appended boolean, reason string"),
         "staging", "application_first_load_report")

@@ -117,3 +117,37 @@ def test_rejected_records_report_counts_rejects(spark, odd):
     assert report.agg(F.sum("n_records")).first()[0] == n_reasons
     assert {r.reason for r in report.collect()} <= {"malformed", "null_key", "null_target", "text_too_long",
                                                     "bad_value", "duplicate_key"}
+
+
+def _small_delivery(spark, sf001, root):
+    """A delivery of the header and two well-formed records of one file (a made-up subset)."""
+    lines = spark.read.parquet(f"{sf001}/intake_lines.parquet")
+    first = lines.agg(F.min("file_name")).first()[0]
+    subset = lines.filter((F.col("file_name") == first) & (F.col("line_no") <= 3))
+    subset.coalesce(1).write.parquet(f"{root}/intake_lines.parquet")
+    spark.read.parquet(f"{sf001}/application_train.parquet").write.parquet(f"{root}/application_train.parquet")
+
+
+def test_first_column_load_appends_once(spark, sf001):
+    root = scratch_dir(spark, "test-first-load")
+    _small_delivery(spark, sf001, root)
+    if lake.table_exists(spark, "staging", "application_first_load"):
+        spark.sql("DROP TABLE staging.application_first_load")
+    rows = plans.application_first_column_load(spark, root)
+    assert rows.count() == 2
+    assert spark.table("staging.application_first_load_report").first().appended
+    wide = spark.table("staging.application_first_load")
+    assert wide.count() == 2 and len(wide.columns) == 122
+    assert wide.filter(F.col("amt_credit").isNotNull()).count() == 0
+    plans.application_first_column_load(spark, root)
+    report = spark.table("staging.application_first_load_report").first()
+    assert not report.appended and "already stored" in report.reason
+    assert spark.table("staging.application_first_load").count() == 2
+
+
+def test_smoke_load_keeps_rows_on_success(spark, sf001):
+    root = scratch_dir(spark, "test-smoke")
+    _small_delivery(spark, sf001, root)
+    r = plans.application_smoke_load(spark, root).first()
+    assert r.passed and r.n_rows == 2 and r.error is None
+    assert spark.table("staging.application_smoke").count() == 2
