@@ -37,17 +37,14 @@ def create_and_promote_staging_table(spark: SparkSession, data_dir: str) -> Data
     apps = read_table(spark, data_dir, "application_train")
     spec = loading.staging_spec(apps.schema)
     lake.ensure_layers(spark)
-    spark.sql("DROP TABLE IF EXISTS default.application_train")
-    spark.sql(f"CREATE TABLE default.application_train ({loading.spec_ddl(spec)}) USING parquet")
-    source = spark.table("default.application_train")
-    moved = lake.replace_table(source, "staging", "application_train")
-    if moved.count() != source.count():
-        raise RuntimeError("staging copy of application_train does not match its source")
-    spark.sql("DROP TABLE default.application_train")
+    if spark.catalog.tableExists("default.application_train"):
+        raise ValueError("default.application_train already exists; move or drop it before creating it again")
+    path = lake.new_version_path(spark, "default", "application_train")
+    spark.sql(f"CREATE TABLE default.application_train ({loading.spec_ddl(spec)}) USING parquet LOCATION '{path}'")
+    lake.promote(spark, "application_train", "default", "staging")
     if spark.catalog.tableExists("default.application_train"):
         raise RuntimeError("application_train is still in the default layer after the move")
-    preview = spark.table("staging.application_train").limit(5)
-    preview.collect()
+    lake.preview_rows(spark, "staging", "application_train", 5, ["sk_id_curr"]).collect()
     n_rows = spark.table("staging.application_train").count()
     return loading.spec_frame(spark, spec).withColumn("n_rows", F.lit(n_rows).cast("bigint"))
 

@@ -90,3 +90,30 @@ def create_empty_table(spark: SparkSession, layer: str, table: str, ddl: str) ->
     """Create (or reset) ``layer.table`` as an empty typed table."""
     empty = spark.createDataFrame([], ddl)
     return replace_table(empty, layer, table)
+
+
+def promote(spark: SparkSession, table: str, source_layer: str, target_layer: str) -> DataFrame:
+    """Move ``source_layer.table`` into ``target_layer``: copy, verify the row count, drop the source.
+
+    Catalog tables cannot be renamed across databases, so the data is copied
+    to a new version in the target layer first; the source is dropped only
+    after the copy checks out.
+    """
+    ensure_layers(spark, (target_layer,))
+    if spark.catalog.getTable(f"{source_layer}.{table}").tableType != "EXTERNAL":
+        raise ValueError(f"{source_layer}.{table} is a managed table; dropping it after the copy would "
+                         "delete its files, so it is not moved")
+    source = spark.table(f"`{source_layer}`.`{table}`")
+    moved = replace_table(source, target_layer, table)
+    n_source, n_moved = source.count(), moved.count()
+    if n_source != n_moved:
+        raise RuntimeError(f"copy of {source_layer}.{table} has {n_moved} rows, source has {n_source}")
+    spark.sql(f"DROP TABLE `{source_layer}`.`{table}`")
+    return moved
+
+
+def preview_rows(spark: SparkSession, layer: str, table: str, n: int = 5,
+                 order_by: list[str] | None = None) -> DataFrame:
+    """The first n rows of a table (ordered by ``order_by`` when given, for a repeatable preview)."""
+    df = spark.table(f"`{layer}`.`{table}`")
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
