@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, one file per job.
+"""Expected-result SQL (DuckDB dialect) stating what some jobs return, one file per job.
 
 Each file reads the source tables by their names; tests run it over the same
 Parquet tables and compare with the Spark job.
@@ -11,7 +11,7 @@ from pathlib import Path
 HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (HERE / f"{name}.sql").read_text()
 
 

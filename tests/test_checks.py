@@ -4,7 +4,7 @@ import pytest
 
 from lendlake.operators import checks
 from lendlake.plans import checks as plans
-from lendlake.plans.sql import reference_sql
+from lendlake.plans.sql import expected_sql
 from tests.helpers import assert_same, duck, to_pandas
 
 
@@ -32,9 +32,9 @@ def test_constraints_rules(spark):
 
 
 @pytest.mark.parametrize("name", ["check_unique_key", "orphan_history_rows", "duplicate_row_report"])
-def test_matches_reference_sql(spark, odd, name):
+def test_matches_expected_sql(spark, odd, name):
     got = to_pandas(getattr(plans, name)(spark, odd))
-    want = duck(odd).execute(reference_sql(name)).df()
+    want = duck(odd).execute(expected_sql(name)).df()
     assert_same(got, want, [got.columns[0]])
 
 

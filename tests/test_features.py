@@ -1,11 +1,11 @@
-"""Per-applicant features against the reference SQL, on tables with copies and NULLs."""
+"""Per-applicant features against the expected-result SQL, on tables with copies and NULLs."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from lendlake.operators import features
 from lendlake.plans import features as plans
-from lendlake.plans.sql import reference_sql
+from lendlake.plans.sql import expected_sql
 from tests.helpers import assert_same, duck, to_pandas
 
 SQL_BACKED = ["application_features", "bureau_balance_status_rollup", "bureau_features", "previous_loan_features",
@@ -13,9 +13,9 @@ SQL_BACKED = ["application_features", "bureau_balance_status_rollup", "bureau_fe
 
 
 @pytest.mark.parametrize("name", SQL_BACKED)
-def test_matches_reference_sql(spark, odd, name):
+def test_matches_expected_sql(spark, odd, name):
     got = to_pandas(getattr(plans, name)(spark, odd))
-    want = duck(odd).execute(reference_sql(name)).df()
+    want = duck(odd).execute(expected_sql(name)).df()
     assert_same(got, want, [got.columns[0]])
 
 

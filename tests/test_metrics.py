@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendlake.operators import metrics
 from lendlake.plans import metrics as plans
-from lendlake.plans.sql import reference_sql
+from lendlake.plans.sql import expected_sql
 from tests.helpers import assert_same, duck, to_pandas
 
 
@@ -50,9 +50,9 @@ def test_degenerate_inputs(spark):
 
 @pytest.mark.parametrize("name,key", [("roc_auc", "n_pos"), ("average_precision", "n_pos"),
                                       ("precision_recall_curve", "threshold")])
-def test_matches_reference_sql(spark, odd, name, key):
+def test_matches_expected_sql(spark, odd, name, key):
     got = to_pandas(getattr(plans, name)(spark, odd))
-    want = duck(odd).execute(reference_sql(name)).df()
+    want = duck(odd).execute(expected_sql(name)).df()
     assert_same(got, want, [key])
 
 

@@ -1,10 +1,10 @@
-"""Profiling jobs: hand-built edge cases and the reference SQL."""
+"""Profiling jobs: hand-built edge cases and the expected-result SQL."""
 
 import pytest
 
 from lendlake.operators import profile
 from lendlake.plans import profiling
-from lendlake.plans.sql import reference_sql
+from lendlake.plans.sql import expected_sql
 from tests.helpers import assert_same, duck, to_pandas
 
 
@@ -48,15 +48,15 @@ def test_type_histogram_on_application_layout(spark, sf001):
 @pytest.mark.parametrize("name,key", [("table_shape", ["n_rows"]), ("class_balance", ["value"]),
                                       ("max_text_length", ["column_name"]),
                                       ("target_rate_by_category", ["column_name", "value"])])
-def test_matches_reference_sql(spark, odd, name, key):
+def test_matches_expected_sql(spark, odd, name, key):
     got = to_pandas(getattr(profiling, name)(spark, odd))
-    want = duck(odd).execute(reference_sql(name)).df()
+    want = duck(odd).execute(expected_sql(name)).df()
     assert_same(got, want, key)
 
 
-def test_text_columns_match_reference_sql(spark, odd):
+def test_text_columns_match_expected_sql(spark, odd):
     got = to_pandas(profiling.select_text_columns(spark, odd)).fillna("<null>")
-    want = duck(odd).execute(reference_sql("select_text_columns")).df().fillna("<null>")
+    want = duck(odd).execute(expected_sql("select_text_columns")).df().fillna("<null>")
     assert list(got.columns) == list(want.columns)
     assert sorted(map(tuple, got.to_numpy().tolist())) == sorted(map(tuple, want.to_numpy().tolist()))
 
