@@ -1,4 +1,4 @@
-"""Ranking metrics: brute force over all pairs and the reference SQL."""
+"""Ranking metrics: brute force over all pairs and the expected-result SQL."""
 
 import random
 
