@@ -107,6 +107,26 @@ def fit(train: DataFrame, kind: str, spec: FeatureSpec | None = None) -> tuple[P
     return model, spec
 
 
+def fit_many(train: DataFrame, kinds: list[str],
+             spec: FeatureSpec | None = None) -> tuple[dict[str, PipelineModel], FeatureSpec]:
+    """Fit the preprocessing once, then one classifier per kind on the same vectors.
+
+    The assembled training vectors are persisted for the classifiers' passes
+    and released afterwards; each returned model carries the shared
+    preprocessing stages, so it scores raw feature rows on its own.
+    """
+    ensure_checkpoint_dir(train.sparkSession)
+    spec = usable_features(train, spec or feature_spec(train))
+    data = as_model_input(train, spec, [KEY, F.col(LABEL).cast("double").alias(LABEL)])
+    prep = Pipeline(stages=preprocessing(spec)).fit(data)
+    vectors = prep.transform(data).select(KEY, LABEL, "features").persist()
+    try:
+        fitted = {k: PipelineModel(stages=prep.stages + [classifier(k).fit(vectors)]) for k in kinds}
+    finally:
+        vectors.unpersist()
+    return fitted, spec
+
+
 def predict(model: PipelineModel, spec: FeatureSpec, df: DataFrame, keep: list[str]) -> DataFrame:
     """keep columns plus probability of default."""
     data = as_model_input(df, spec, keep)

@@ -26,43 +26,55 @@ def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return applicant_modeling_table(spark, data_dir).filter(F.col(models.LABEL).isNotNull())
 
 
-def _train_and_score(spark: SparkSession, data_dir: str, kind: str,
-                     rows: DataFrame | None = None) -> tuple[DataFrame, PipelineModel, models.FeatureSpec]:
-    rows = rows if rows is not None else labelled_rows(spark, data_dir)
-    train, test = models.holdout(rows)
-    model, spec = models.fit(train, kind)
+def _publish_fit(spark: SparkSession, kind: str, model: PipelineModel, spec: models.FeatureSpec,
+                 train: DataFrame) -> None:
+    """Save the fitted model; for tree models also write its importances table."""
     models.save_model(spark, model, f"default_{kind}")
     if kind != "logistic":
         imp = models.source_importances(model, spec, train)
         lake.replace_table(spark.createDataFrame(imp, "feature string, importance double"),
                            "features", f"default_{kind}_importances")
-    keep = [models.KEY, F.col(models.LABEL).alias(models.LABEL)]
-    return models.predict(model, spec, test, keep), model, spec
+
+
+def _held_out_scores(model: PipelineModel, spec: models.FeatureSpec, test: DataFrame) -> DataFrame:
+    return models.predict(model, spec, test, [models.KEY, F.col(models.LABEL).alias(models.LABEL)])
+
+
+def _train_and_score(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    train, test = models.holdout(labelled_rows(spark, data_dir))
+    model, spec = models.fit(train, kind)
+    _publish_fit(spark, kind, model, spec, train)
+    return _held_out_scores(model, spec, test)
 
 
 def train_logistic_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression: held-out applicants with their default probability."""
-    return _train_and_score(spark, data_dir, "logistic")[0]
+    return _train_and_score(spark, data_dir, "logistic")
 
 
 def train_random_forest_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest: held-out applicants with their default probability."""
-    return _train_and_score(spark, data_dir, "random_forest")[0]
+    return _train_and_score(spark, data_dir, "random_forest")
 
 
 def train_boosted_trees_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted trees: held-out applicants with their default probability."""
-    return _train_and_score(spark, data_dir, "boosted_trees")[0]
+    return _train_and_score(spark, data_dir, "boosted_trees")
 
 
 def train_default_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three models on one split, compared on held-out AUC and average precision."""
-    rows = labelled_rows(spark, data_dir)
-    train, _ = models.holdout(rows)
+    """The three models on one split, compared on held-out AUC and average precision.
+
+    Preprocessing is fitted once on the training rows and shared by the three
+    classifiers.
+    """
+    train, test = models.holdout(labelled_rows(spark, data_dir))
     n_train = train.count()
+    fitted, spec = models.fit_many(train, list(MODEL_KINDS))
     parts = []
     for kind in MODEL_KINDS:
-        predicted, _, _ = _train_and_score(spark, data_dir, kind, rows)
+        _publish_fit(spark, kind, fitted[kind], spec, train)
+        predicted = _held_out_scores(fitted[kind], spec, test)
         scored = metrics.labelled_scores(predicted, F.col("probability"), F.col(models.LABEL))
         summary = metrics.ranking_summary(scored)
         parts.append(summary.select(
