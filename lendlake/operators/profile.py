@@ -193,21 +193,35 @@ def _value_key(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def _typed_slots(c: Column, dtype: T.DataType) -> list[Column]:
+    """The value in one of three typed slots (integral, floating, other), others NULL.
+
+    Grouping on the slots compares numbers by value: Spark normalises -0.0 to
+    0.0 in grouping keys, and missing values were already turned into NULL.
+    """
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        return [c.cast("long"), F.lit(None).cast("double"), F.lit(None).cast("string")]
+    if is_floating(dtype):
+        return [F.lit(None).cast("long"), c.cast("double"), F.lit(None).cast("string")]
+    return [F.lit(None).cast("long"), F.lit(None).cast("double"), c.cast("string")]
+
+
 def column_cardinality(df: DataFrame) -> DataFrame:
     """Exact distinct non-missing values per column.
 
-    Values are unpivoted to (ordinal, key); the first aggregate de-duplicates
-    them (map-side first, so a hot value costs one row per task) and the second
-    counts per column.
+    Values are unpivoted to (ordinal, typed value) without formatting numbers
+    as text; the first aggregate de-duplicates them (map-side first, so a hot
+    value costs one row per task) and the second counts per column.
     """
     fields = df.schema.fields
     pairs = F.array(*[
         F.struct(F.lit(i + 1).alias("ordinal"),
-                 _value_key(present(_q(f.name), f.dataType), f.dataType).alias("v"))
+                 *[s.alias(n) for s, n in zip(_typed_slots(present(_q(f.name), f.dataType), f.dataType),
+                                              ("lv", "dv", "sv"))])
         for i, f in enumerate(fields)])
-    values = df.select(F.inline(pairs)).filter(F.col("v").isNotNull())
-    counts = values.distinct().groupBy("ordinal").agg(
-        F.count(F.lit(1)).alias("n_distinct"))
+    values = df.select(F.inline(pairs)).filter(
+        F.col("lv").isNotNull() | F.col("dv").isNotNull() | F.col("sv").isNotNull())
+    counts = values.distinct().groupBy("ordinal").agg(F.count(F.lit(1)).alias("n_distinct"))
     spark = df.sparkSession
     columns = spark.createDataFrame([(i + 1, f.name) for i, f in enumerate(fields)],
                                     "ordinal int, column_name string")

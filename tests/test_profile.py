@@ -83,3 +83,13 @@ def test_quantiles_within_rank_error(spark, odd):
             v = getattr(est[col], name)
             lo, hi = (values < v).sum(), (values <= v).sum()
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_cardinality_matches_duckdb_per_column(spark, odd):
+    got = {r.column_name: r.n_distinct for r in profiling.column_cardinality(spark, odd).collect()}
+    con = duck(odd)
+    columns = con.execute("SELECT column_name, column_type FROM (DESCRIBE application_train)").fetchall()
+    for name, kind in columns:
+        value = f"CASE WHEN isnan({name}) THEN NULL ELSE {name} END" if kind == "DOUBLE" else name
+        want = con.execute(f"SELECT count(DISTINCT {value}) FROM application_train").fetchone()[0]
+        assert got[name] == want, name
