@@ -230,7 +230,7 @@ def stage_text_sources(spark: SparkSession, csv_sources: dict[str, str], source_
     reports = []
     for name, path in csv_sources.items():
         texts = loading.read_csv_text(spark, path)
-        staged = lake.replace_table(texts.withColumn("source_file", F.input_file_name()),
+        staged = lake.replace_table(texts.withColumn("source_file", F.col("_metadata.file_path")),
                                     "staging", f"{name}_text")
         reports.append((name, source_rows[name].count(), staged.count(), len(texts.columns)))
     if intake_lines is not None:

@@ -4,7 +4,8 @@ One micro-batch per delivered file (``maxFilesPerTrigger``).  Each record is
 typed to the staging types; it is rejected when malformed, missing its key or
 label, holding an over-long text or a value that does not fit, or when its key
 was loaded by an earlier record (file name, then line).  Loaded rows and
-rejects (file, line, reasons) are written to the batch's own partition, so a
+rejects (file, line, reasons) and the batch's row counts are written to the
+batch's own partition (the counts beside the rejects, in ``<rejects>_batches``), so a
 replayed batch rewrites rather than duplicates; keys loaded by earlier batches
 are excluded with an anti join on the key column only.
 """
@@ -44,6 +45,9 @@ def load_batch(batch: DataFrame, batch_id: int, table_path: str, rejects_path: s
     write_batch(marked.filter(~F.col("loaded")).select(
         F.col("file_name").alias("source_file"), "line_no", "reasons", F.col("line").alias("raw_line")),
         rejects_path, batch_id)
+    write_batch(marked.groupBy(F.col("file_name").alias("source_file")).agg(
+        F.count_if("loaded").alias("n_rows"), F.count_if(~F.col("loaded")).alias("n_rejected")),
+        f"{rejects_path}_batches", batch_id)
     marked.unpersist()
     lines.unpersist()
 
@@ -59,12 +63,7 @@ def chunked_stream_load(spark: SparkSession, landing: str, checkpoint: str, tabl
     return spark.read.parquet(table_path).drop(BATCH)
 
 
-def batch_report(spark: SparkSession, table_path: str, rejects_path: str) -> DataFrame:
-    """batch, source_file, n_rows, n_rejected per committed batch."""
-    loaded = spark.read.parquet(table_path).groupBy(BATCH, "source_file").agg(F.count(F.lit(1)).alias("n_rows"))
-    rejected = spark.read.parquet(rejects_path).groupBy(BATCH, "source_file").agg(
-        F.count(F.lit(1)).alias("n_rejected"))
-    return (loaded.join(rejected, [BATCH, "source_file"], "full")
-            .select((F.col(BATCH) + 1).cast("int").alias("batch"), "source_file",
-                    F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
-                    F.coalesce("n_rejected", F.lit(0)).alias("n_rejected")))
+def batch_report(spark: SparkSession, rejects_path: str) -> DataFrame:
+    """batch (from 1), source_file, n_rows, n_rejected per committed batch."""
+    return spark.read.parquet(f"{rejects_path}_batches").select(
+        (F.col(BATCH) + 1).cast("int").alias("batch"), "source_file", "n_rows", "n_rejected")

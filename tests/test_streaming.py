@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from lendlake.operators import features
 from lendlake.session import scratch_dir
 from lendlake.streaming.instalments import installment_summary_stream
-from lendlake.streaming.intake_load import chunked_stream_load
+from lendlake.streaming.intake_load import batch_report, chunked_stream_load
 from lendlake.streaming.intake_scores import score_intake_stream
 from lendlake.operators.loading import first_acceptable_per_key
 from lendlake.sources import intake
@@ -48,6 +48,9 @@ def test_chunked_load_matches_batch_rules_and_reruns_add_nothing(spark, odd):
     assert loaded.select("sk_id_curr").subtract(expected.select("sk_id_curr")).count() == 0
     rejected = spark.read.parquet(f"{run}/rejects").count()
     assert loaded.count() + rejected == lines.filter("line_no > 1").count()
+    report = batch_report(spark, f"{run}/rejects").collect()
+    assert sum(r.n_rows for r in report) == loaded.count()
+    assert sum(r.n_rows + r.n_rejected for r in report) == lines.filter("line_no > 1").count()
     again = chunked_stream_load(spark, f"{run}/landing", f"{run}/ckpt", f"{run}/table", f"{run}/rejects")
     assert again.count() == loaded.count()
 
