@@ -151,13 +151,16 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> D
 
 
 def full_refresh_from_csv(spark: SparkSession, path: str, spec: list[StagingColumn],
-                          layer: str = "staging", table: str = "application_train") -> DataFrame:
+                          layer: str = "staging", table: str = "application_train",
+                          multi_line: bool = False) -> DataFrame:
     """Reload ``layer.table`` from CSV files, only when key and value checks pass.
 
     One row: n_records, n_null_keys, n_repeated_keys, n_constraint_violations,
     passed, n_rows_written (the published table's count after the load, or 0).
+    Set ``multi_line`` when quoted fields may hold line breaks (each file is
+    then read by one task).
     """
-    texts = read_csv_text(spark, path)
+    texts = read_csv_text(spark, path, multi_line)
     missing = [c.name for c in spec if c.name not in texts.columns]
     if missing:
         raise ValueError(f"delivered file lacks columns: {missing}")

@@ -141,8 +141,13 @@ def save_model(spark: SparkSession, model: PipelineModel, name: str) -> str:
     return path
 
 
-def source_importances(model: PipelineModel, spec: FeatureSpec, sample: DataFrame) -> list[tuple[str, float]]:
-    """Importances of the tree model summed per source column, normalized to 1."""
+def source_importances(model: PipelineModel, spec: FeatureSpec, sample: DataFrame,
+                       all_features: list[str] | None = None) -> list[tuple[str, float]]:
+    """Importances of the tree model summed per source column, normalized to 1.
+
+    Features in ``all_features`` that the model did not use (for instance, no
+    training value) are listed with importance 0.
+    """
     tree = model.stages[-1]
     vec = model.transform(as_model_input(sample.limit(1), spec, [KEY]))
     attrs = vec.schema["features"].metadata["ml_attr"]["attrs"]
@@ -156,6 +161,6 @@ def source_importances(model: PipelineModel, spec: FeatureSpec, sample: DataFram
         source = names.get(idx, str(idx)).split("__")[0]
         totals[source] = totals.get(source, 0.0) + float(value)
     total = sum(totals.values()) or 1.0
-    for c in spec.all:
+    for c in all_features or spec.all:
         totals.setdefault(c, 0.0)
     return sorted(((k, v / total) for k, v in totals.items()), key=lambda kv: (-kv[1], kv[0]))

@@ -90,11 +90,12 @@ def train_default_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def importance_stability(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Random forest importances across key folds: mean, spread and rank range."""
     rows = labelled_rows(spark, data_dir)
+    every = models.feature_spec(rows)
     records = []
     for fold in range(folds):
         train = rows.filter(F.pmod(F.col(models.KEY), F.lit(folds)) != fold)
-        model, spec = models.fit(train, "random_forest", models.feature_spec(rows))
-        for feature, value in models.source_importances(model, spec, train):
+        model, spec = models.fit(train, "random_forest", every)
+        for feature, value in models.source_importances(model, spec, train, every.all):
             records.append((fold, feature, value))
     imp = spark.createDataFrame(records, "fold int, feature string, importance double")
     ranked = imp.withColumn("rank", F.row_number().over(
