@@ -24,7 +24,8 @@ def filled(feature: str, fill: float) -> Column:
     return F.when(c.isNull() | F.isnan(c), F.lit(fill)).otherwise(c)
 
 
-def logit(df: DataFrame | None = None) -> Column:
+def logit() -> Column:
+    """The model's log-odds over the columns of the row."""
     out = F.lit(INTERCEPT)
     for feature, coef, fill in COEFFICIENTS:
         out = out + F.lit(coef) * filled(feature, fill)

@@ -24,6 +24,10 @@ LINE_NO = "line_no"
 LINE = "line"
 
 
+class NoHeader(ValueError):
+    """The lines hold no header line."""
+
+
 def header_columns(lines: DataFrame) -> list[str]:
     """The delivery's header fields, as written (upper case).
 
@@ -33,7 +37,7 @@ def header_columns(lines: DataFrame) -> list[str]:
     headers = (lines.filter(F.col(LINE_NO) == 1)
                .select(split_fields(F.col(LINE)).alias("h")).distinct().limit(2).collect())
     if not headers:
-        raise ValueError("the delivery has no header line")
+        raise NoHeader("the delivery has no header line")
     if len(headers) > 1:
         raise ValueError("delivered files do not share one header")
     return list(headers[0]["h"])

@@ -25,11 +25,11 @@ KEY = "sk_id_curr"
 def load_batch(batch: DataFrame, batch_id: int, table_path: str, rejects_path: str) -> None:
     spark = batch.sparkSession
     lines = batch.persist()
-    headers = lines.filter(F.col("line_no") == 1)
-    if headers.isEmpty():
+    try:
+        header = intake.header_columns(lines)
+    except intake.NoHeader:
         lines.unpersist()
         return
-    header = intake.header_columns(lines)
     columns = [h.lower() for h in header]
     typed = intake.typed_with_reasons(intake.split_records(lines, header), header)
     marked = first_acceptable_per_key(typed)

@@ -56,9 +56,11 @@ def score_intake_stream(spark: SparkSession, landing: str, checkpoint: str, log_
               .parquet(landing))
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        if df.filter(F.col("line_no") == 1).isEmpty():
+        try:
+            scores = score_records(df)
+        except intake.NoHeader:
             return
-        write_batch(score_records(df), log_path, batch_id)
+        write_batch(scores, log_path, batch_id)
 
     run_available(stream.writeStream.foreachBatch(per_batch), checkpoint)
     return current_scores(spark.read.parquet(log_path))
