@@ -31,11 +31,13 @@ def test_constraints_rules(spark):
                    ("x", "range"): 1, ("s", "max_length"): 1}
 
 
-@pytest.mark.parametrize("name", ["check_unique_key", "orphan_history_rows", "duplicate_row_report"])
-def test_matches_expected_sql(spark, odd, name):
+@pytest.mark.parametrize("name,key", [("check_unique_key", ["n_rows"]), ("orphan_history_rows", ["link"]),
+                                      ("duplicate_row_report", ["table_name"]),
+                                      ("check_column_constraints", ["column_name", "rule"])])
+def test_matches_expected_sql(spark, odd, name, key):
     got = to_pandas(getattr(plans, name)(spark, odd))
     want = duck(odd).execute(expected_sql(name)).df()
-    assert_same(got, want, [got.columns[0]])
+    assert_same(got, want, key)
 
 
 def test_duplicate_report_against_duckdb(spark, odd):

@@ -47,7 +47,12 @@ def test_type_histogram_on_application_layout(spark, sf001):
 
 @pytest.mark.parametrize("name,key", [("table_shape", ["n_rows"]), ("class_balance", ["value"]),
                                       ("max_text_length", ["column_name"]),
-                                      ("target_rate_by_category", ["column_name", "value"])])
+                                      ("target_rate_by_category", ["column_name", "value"]),
+                                      ("null_fraction_per_column", ["column_name"]),
+                                      ("column_info", ["ordinal"]), ("type_histogram", ["kind"]),
+                                      ("top_missing_columns", ["rank"]), ("missingness_summary", ["n_columns"]),
+                                      ("numeric_column_summary", ["column_name"]),
+                                      ("null_fraction_all_sources", ["table_name", "column_name"])])
 def test_matches_expected_sql(spark, odd, name, key):
     got = to_pandas(getattr(profiling, name)(spark, odd))
     want = duck(odd).execute(expected_sql(name)).df()
