@@ -7,7 +7,9 @@ from lendlake.operators import loading
 from lendlake.plans import intake as intake_plans
 from lendlake.plans import loading as plans
 from lendlake.session import scratch_dir
+from lendlake.plans.sql import expected_sql
 from lendlake.sources import intake, lake
+from tests.helpers import assert_same, duck, to_pandas
 
 SPEC_TABLE = "sk_id_curr long, target long, name string, amt double, cnt long"
 
@@ -151,3 +153,11 @@ def test_smoke_load_keeps_rows_on_success(spark, sf001):
     r = plans.application_smoke_load(spark, root).first()
     assert r.passed and r.n_rows == 2 and r.error is None
     assert spark.table("staging.application_smoke").count() == 2
+
+
+@pytest.mark.parametrize("name", ["clean_installments_layer", "clean_bureau_balance_layer",
+                                  "create_and_promote_staging_table"])
+def test_matches_expected_sql(spark, odd, name):
+    got = to_pandas(getattr(plans, name)(spark, odd))
+    want = duck(odd).execute(expected_sql(name)).df()
+    assert_same(got, want, list(got.columns))

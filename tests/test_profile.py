@@ -52,7 +52,9 @@ def test_type_histogram_on_application_layout(spark, sf001):
                                       ("column_info", ["ordinal"]), ("type_histogram", ["kind"]),
                                       ("top_missing_columns", ["rank"]), ("missingness_summary", ["n_columns"]),
                                       ("numeric_column_summary", ["column_name"]),
-                                      ("null_fraction_all_sources", ["table_name", "column_name"])])
+                                      ("null_fraction_all_sources", ["table_name", "column_name"]),
+                                      ("column_cardinality", ["ordinal"]),
+                                      ("application_profile_report", ["report", "item"])])
 def test_matches_expected_sql(spark, odd, name, key):
     got = to_pandas(getattr(profiling, name)(spark, odd))
     want = duck(odd).execute(expected_sql(name)).df()
