@@ -137,7 +137,7 @@ def first_records(lines: DataFrame, n: int = 100) -> DataFrame:
                .orderBy(FILE, LINE_NO).limit(n))
     texts = text_fields(records, header)
     kinds = collect_kinds(texts.drop(FILE, LINE_NO), [h.lower() for h in header])
-    return apply_kinds(texts, kinds)
+    return apply_kinds(texts, kinds, keep=[FILE, LINE_NO])
 
 
 # --------------------------------------------------------------------------
