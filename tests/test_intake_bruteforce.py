@@ -62,3 +62,76 @@ def test_first_rows_are_the_first_well_formed_records(spark, odd):
     ordered = [k for k in sorted(records) if len(records[k]) == len(header)][:100]
     first = intake.first_records(spark.read.parquet(f"{odd}/intake_lines.parquet"), 100)
     assert [(r.file_name, r.line_no) for r in first.orderBy("file_name", "line_no").collect()] == ordered
+
+
+def python_typed(field, staging):
+    """(value, fits) for one field under a staging type, by plain Python rules."""
+    from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+    if field is None:
+        return None, True
+    if staging == "string":
+        return field, len(field) <= 100
+    if not DECIMAL.fullmatch(field):
+        return None, False
+    try:
+        number = Decimal(field)
+    except InvalidOperation:
+        return None, False
+    if staging in ("bigint", "smallint"):
+        low, high = (-2 ** 63, 2 ** 63 - 1) if staging == "bigint" else (-32768, 32767)
+        if number != number.to_integral_value() or not low <= number <= high:
+            return None, False
+        return int(number), True
+    rounded = number.quantize(Decimal("0.001"), rounding=ROUND_HALF_UP)
+    return (rounded, True) if abs(rounded) < Decimal(10) ** 11 else (None, False)
+
+
+def test_full_refresh_report_matches_python_rules(spark, odd):
+    header, records = python_records(spark, odd)
+    columns = [h.lower() for h in header]
+    n_malformed, null_keys, violations, keys = 0, 0, 0, {}
+    for fields in records.values():
+        if len(fields) != len(header):
+            n_malformed += 1
+            continue
+        typed = {}
+        bad = False
+        for c, f in zip(columns, fields):
+            value, fits = python_typed(None if f in MISSING_TOKENS else f, intake.staging_type(c))
+            typed[c] = value
+            bad = bad or not fits
+        if typed["sk_id_curr"] is None:
+            null_keys += 1
+        else:
+            keys[typed["sk_id_curr"]] = keys.get(typed["sk_id_curr"], 0) + 1
+        if typed["target"] is None or bad:
+            violations += 1
+    from lendlake.plans import loading
+    r = loading.application_full_refresh(spark, odd).first()
+    assert (r.n_records, r.n_malformed, r.n_null_keys) == (len(records), n_malformed, null_keys)
+    assert r.n_repeated_keys == sum(1 for n in keys.values() if n >= 2)
+    assert r.n_constraint_violations == violations
+    assert r.passed == (n_malformed == null_keys == violations == 0 and r.n_repeated_keys == 0)
+
+
+def test_clean_layer_matches_python_rules(spark, odd):
+    header, records = python_records(spark, odd)
+    columns = [h.lower() for h in header]
+    accepted, n_rejected = {}, 0
+    for fields in records.values():
+        if len(fields) != len(header):
+            n_rejected += 1
+            continue
+        typed = [python_typed(None if f in MISSING_TOKENS else f, intake.staging_type(c))
+                 for c, f in zip(columns, fields)]
+        values = tuple(v for v, _ in typed)
+        if values[0] is None or values[1] is None or not all(ok for _, ok in typed):
+            n_rejected += 1
+            continue
+        accepted.setdefault(values[0], []).append(values)
+    clean_keys = {k for k, rows in accepted.items() if len(set(rows)) == 1}
+    n_rejected += sum(len(rows) for k, rows in accepted.items() if k not in clean_keys)
+    from lendlake.plans import loading
+    clean = loading.clean_typed_layer(spark, odd)
+    assert {r.sk_id_curr for r in clean.select("sk_id_curr").collect()} == clean_keys
+    assert spark.table("clean.application_rejects").count() == n_rejected
