@@ -225,7 +225,8 @@ def column_cardinality(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     columns = spark.createDataFrame([(i + 1, f.name) for i, f in enumerate(fields)],
                                     "ordinal int, column_name string")
-    return (columns.join(counts, "ordinal", "left")
+    # counts has at most one row per column, so broadcasting it is bounded.
+    return (columns.join(F.broadcast(counts), "ordinal", "left")
             .select("ordinal", "column_name",
                     F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct")))
 
