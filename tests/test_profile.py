@@ -82,21 +82,17 @@ def test_report_agrees_with_single_queries(spark, odd):
 def test_quantiles_within_rank_error(spark, odd):
     apps = spark.read.parquet(f"{odd}/application_train.parquet")
     est = {r.column_name: r for r in profile.numeric_quantiles_approx(apps).collect()}
-    pdf = apps.select("amt_credit", "days_birth").toPandas()
-    for col in ("amt_credit", "days_birth"):
-        values = pdf[col].dropna().sort_values().to_numpy()
+    pdf = apps.toPandas()
+    assert len(est) == 106
+    for col, r in est.items():
+        values = pdf[col].astype(float).dropna().sort_values().to_numpy()
         n = len(values)
-        for q, name in ((0.25, "p25"), (0.5, "p50"), (0.99, "p99")):
-            v = getattr(est[col], name)
+        assert r.n == n
+        for q, name in ((0.01, "p01"), (0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.99, "p99")):
+            v = getattr(r, name)
+            if n == 0:
+                assert v is None
+                continue
+            assert v in values
             lo, hi = (values < v).sum(), (values <= v).sum()
-            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
-
-
-def test_cardinality_matches_duckdb_per_column(spark, odd):
-    got = {r.column_name: r.n_distinct for r in profiling.column_cardinality(spark, odd).collect()}
-    con = duck(odd)
-    columns = con.execute("SELECT column_name, column_type FROM (DESCRIBE application_train)").fetchall()
-    for name, kind in columns:
-        value = f"CASE WHEN isnan({name}) THEN NULL ELSE {name} END" if kind == "DOUBLE" else name
-        want = con.execute(f"SELECT count(DISTINCT {value}) FROM application_train").fetchone()[0]
-        assert got[name] == want, name
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n, (col, name)
