@@ -1,6 +1,7 @@
 """Models: held-out quality, leakage-free preprocessing, explanations."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lendlake.operators import explain, metrics, models, scoring
@@ -53,3 +54,31 @@ def test_top_reasons_are_positive_and_ordered(spark, odd):
         ranks.sort()
         assert [k for k, _ in ranks] == list(range(1, len(ranks) + 1))
         assert all(a[1] >= b[1] for a, b in zip(ranks, ranks[1:]))
+
+
+def test_tree_attributions_add_up_exactly(spark, odd):
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.functions import vector_to_array
+
+    rows = feature_plans.build_modeling_table(spark, odd).filter(F.col("target").isNotNull())
+    train, _ = models.holdout(rows)
+    model, spec = models.fit(train, "boosted_trees")
+    prefix, tree = PipelineModel(stages=model.stages[:-1]), model.stages[-1]
+    vectors = prefix.transform(models.as_model_input(rows, spec, ["sk_id_curr"])).select("sk_id_curr", "features")
+    applicants = vectors.orderBy("sk_id_curr").limit(20)
+    background = (vectors.orderBy(F.desc("sk_id_curr")).limit(8)
+                  .withColumn("bid", F.row_number().over(Window.orderBy("sk_id_curr")) - 1)
+                  .select(F.col("bid").cast("long"), "features"))
+    attrs = applicants.schema["features"].metadata["ml_attr"]["attrs"]
+    names = {a["idx"]: a["name"] for group in attrs.values() for a in group}
+    slot_sources = [spec.all.index(names[s].split("__")[0]) for s in range(len(names))]
+    phis = explain.sampled_tree_attributions(applicants, background, tree, slot_sources, spec.all, n_samples=4)
+    total = phis.groupBy("sk_id_curr").agg(F.sum("phi").alias("s"))
+    fx = tree.transform(applicants).select("sk_id_curr", vector_to_array("probability")[1].alias("fx"))
+    fz = tree.transform(background).select("bid", vector_to_array("probability")[1].alias("fz"))
+    draws = applicants.select("sk_id_curr", F.explode(F.sequence(F.lit(0), F.lit(3))).alias("m")).withColumn(
+        "bid", F.pmod(F.xxhash64(F.col("sk_id_curr"), F.col("m"), F.lit(7)), F.lit(8)))
+    base = draws.join(fz, "bid").groupBy("sk_id_curr").agg(F.avg("fz").alias("fz"))
+    check = total.join(fx, "sk_id_curr").join(base, "sk_id_curr")
+    worst = check.select(F.max(F.abs(F.col("s") - (F.col("fx") - F.col("fz"))))).first()[0]
+    assert check.count() == 20 and worst < 1e-9
