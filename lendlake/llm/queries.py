@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm import packing, token_archive
+from lendlake.llm import packing, repeats, simhash, token_archive
 from lendlake.session import scratch_dir
 
 
@@ -37,3 +37,16 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.pack(_documents(spark, data_dir), _tokenizer("word_bpe_49k.json"), end_id=2)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every document, by fingerprints of four-word shingles within four bits."""
+    found = simhash.near_duplicates(_documents(spark, data_dir), shingle=4, distance=4)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 35-word passages that occur more than once."""
+    found = repeats.remove_repeats(_documents(spark, data_dir), window=35)
+    words = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(words), 256).alias("kept_sha256"))
