@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm import packing, repeats, simhash, token_archive
+from lendlake.llm import mixing, packing, repeats, simhash, token_archive
+from lendlake.llm.stored import stored
 from lendlake.session import scratch_dir
 
 
@@ -50,3 +51,11 @@ def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeats.remove_repeats(_documents(spark, data_dir), window=35)
     words = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(words), 256).alias("kept_sha256"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document enter a mix of all sources, weighted 5, 2, 1 in turn."""
+    size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    sized = stored(_documents(spark, data_dir).select("doc_id", "source", size.alias("size")), "mixing")
+    return mixing.mix(sized, weights=(5, 2, 1), share=1.5, most=2).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

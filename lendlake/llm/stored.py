@@ -18,3 +18,9 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def schema(ddl: str, **first: DataType) -> StructType:
     """A schema from DDL text, after columns whose types come from the data."""
     return StructType([*(StructField(n, t) for n, t in first.items()), *StructType.fromDDL(ddl).fields])
+
+
+def join_with_nulls(left: DataFrame, right: DataFrame, *names: str) -> DataFrame:
+    """Inner join on equal values, where NULL equals NULL; the key columns come once."""
+    other = right.withColumnsRenamed({n: f"__{n}" for n in names})
+    return left.join(other, [left[n].eqNullSafe(other[f"__{n}"]) for n in names]).drop(*(f"__{n}" for n in names))
