@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm import mixing, packing, repeats, simhash, token_archive
+from lendlake.llm import language, mixing, packing, repeats, simhash, token_archive
 from lendlake.llm.stored import stored
 from lendlake.session import scratch_dir
 
@@ -59,3 +59,11 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = stored(_documents(spark, data_dir).select("doc_id", "source", size.alias("size")), "mixing")
     return mixing.mix(sized, weights=(5, 2, 1), share=1.5, most=2).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of the documents is held out of the training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    docs = _documents(spark, data_dir).withColumn("held_out", held_out)
+    model = language.fit(docs.where("NOT held_out"))
+    return language.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
