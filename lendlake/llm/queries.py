@@ -6,12 +6,15 @@ in the folder that the environment variable ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lendlake.llm import language, mixing, packing, repeats, simhash, token_archive
+from lendlake.llm import language, mixing, packing, piecewise, repeats, simhash, token_archive
 from lendlake.llm.stored import stored
 from lendlake.session import scratch_dir
 
@@ -67,3 +70,24 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir).withColumn("held_out", held_out)
     model = language.fit(docs.where("NOT held_out"))
     return language.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def piecewise_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its text with the second half replaced by the next document's start.
+
+    The likeness of a document to the edited text and to the next document shows
+    what the fingerprints tell apart.
+    """
+    def compared(ids: list, texts: list[str], following: list[str]) -> pa.RecordBatch:
+        edited = [t[:len(t) - len(t) // 2] + n[:len(t) // 2] for t, n in zip(texts, following)]
+        known = {t: piecewise.fingerprint(t.encode()) for t in {*texts, *edited, *following}}
+        own, changed, after = ([known[t] for t in group] for group in (texts, edited, following))
+        return pa.RecordBatch.from_pydict({
+            "doc_id": pa.array(ids, pa.int64()), "n_chars": pa.array([*map(len, texts)], pa.int64()),
+            "edited_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in edited],
+            "fingerprint": own, "edited_fingerprint": changed,
+            "near_edited": piecewise.likeness(own, changed), "near_next": piecewise.likeness(own, after)})
+
+    return piecewise.with_next(_documents(spark, data_dir), compared, StructType.fromDDL(
+        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+        "near_edited double, near_next double"))
