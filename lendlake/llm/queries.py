@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendlake.llm import language, mixing, packing, piecewise, repeats, simhash, token_archive
+from lendlake.llm import language, mixing, packing, piecewise, repeats, simhash, token_archive, warc
 from lendlake.llm.stored import stored
 from lendlake.session import scratch_dir
 
@@ -91,3 +91,16 @@ def piecewise_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return piecewise.with_next(_documents(spark, data_dir), compared, StructType.fromDDL(
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
         "near_edited double, near_next double"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record after a round trip through WARC files and their merged index.
+
+    Pages come without a capture time; one second per id stands in for it.
+    """
+    path = scratch_dir(spark, "warc")
+    seconds = F.pmod(F.col("page_id"), F.lit(100_000_000)) + 1_700_000_000
+    warc.write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), path, F.timestamp_seconds(seconds))
+    return warc.capture_histories(warc.read_captures(spark, path)).select(
+        F.col("page_id").cast("long"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long"))
