@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendlake.llm import language, mixing, packing, piecewise, repeats, simhash, token_archive, warc
+from lendlake.llm import brown, language, mixing, packing, piecewise, quality, repeats, simhash, token_archive, warc
 from lendlake.llm.stored import stored
 from lendlake.session import scratch_dir
 
@@ -104,3 +104,16 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.capture_histories(warc.read_captures(spark, path)).select(
         F.col("page_id").cast("long"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, perplexity and verdict for every document."""
+    return quality.judge(_documents(spark, data_dir))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a word-class model; a fifth of the documents is held out of it."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    found = brown.score(_documents(spark, data_dir), ~held_out)
+    return found.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        "base_score", "score")
