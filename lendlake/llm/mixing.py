@@ -124,7 +124,10 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
     kind = docs.schema[source_column].dataType
     quota = sized.groupBy("source").applyInPandas(quotas, schema(
         "size long, slot int, source_size long, target double, every long, quota long", source=kind))
-    fitted = join_with_nulls(rows, quota, "source", "size", "slot")
-    rank = F.row_number().over(Window.partitionBy("source", "size", "slot").orderBy("draw"))
+    # Joined and ranked by one key, so that whole rows are shuffled once.
+    key = F.struct("source", "size", "slot").alias("key")
+    fitted = rows.select("row", "draw", key).join(
+        quota.select(key, "source_size", "target", "every", "quota"), "key")
+    rank = F.row_number().over(Window.partitionBy("key").orderBy("draw"))
     return fitted.withColumn("copies", (F.col("every") + (rank <= F.col("quota")).cast("int")).cast("int")).select(
         "row.*", "source_size", "target", "copies")

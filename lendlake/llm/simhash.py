@@ -160,3 +160,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col
     named = least.join(least.groupBy("group_bits").agg(F.min("least").alias("component_id")), "group_bits")
     return marks.join(named.drop("least"), "bits").select(
         F.col("id").alias(id_column), "text_hash", "bits", "group_bits", "component_id")
+
+
+def keep_one(docs: DataFrame, shingle: int = 4, distance: int = 4, id_column: str = "doc_id",
+             text_column: str = "text") -> DataFrame:
+    """One document of every group of near-duplicates: that with the least id (and of repeated rows only one)."""
+    key = F.struct(F.col(id_column).alias("id"), "text_hash")
+    groups = near_duplicates(docs, shingle, distance, id_column, text_column)
+    kept = groups.groupBy("group_bits").agg(F.min(key).alias("row_key")).select("row_key")
+    own = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
+    return docs.withColumn("row_key", own).dropDuplicates(["row_key"]).join(kept, "row_key").select(*docs.columns)
