@@ -70,15 +70,16 @@ def compress(ids: np.ndarray, terminals: int, min_count: int = 24, least_gain: f
     sizes = np.ones(terminals, np.uint32)
     gain = 1.0
     while gain > least_gain and len(symbols) > 1:
-        pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        buckets = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+        buckets = symbols[:-1] * np.uint32(0x9E3779B1) + symbols[1:] * np.uint32(0x85EBCA6B)
+        buckets ^= buckets >> np.uint32(15)
+        buckets = ((buckets * np.uint32(0xC2B2AE35)) >> np.uint32(32 - BUCKET_BITS)).astype(np.intp)
         at = np.flatnonzero((np.bincount(buckets, minlength=1 << BUCKET_BITS) >= min_count)[buckets])
-        pairs, buckets = pairs[at], buckets[at]
+        buckets = buckets[at]
+        pairs = (symbols[at].astype(np.uint64) << np.uint64(32)) | symbols[at + 1]
         chosen = np.zeros(1 << BUCKET_BITS, np.uint64)
         chosen[buckets] = pairs
         same = chosen[buckets] == pairs
-        at, buckets = at[same], buckets[same]
-        same = (np.bincount(buckets, minlength=1 << BUCKET_BITS) >= min_count)[buckets]
+        same &= (np.bincount(buckets[same], minlength=1 << BUCKET_BITS) >= min_count)[buckets]
         at, buckets = at[same], buckets[same]
         if not len(at):
             break

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.llm.stored import schema, stored
-from lendlake.llm.tokens import WordEncoder, with_end
+from lendlake.llm.tokens import encoder, with_end
 from lendlake.llm.words import ranges, text_slices
 
 
@@ -40,10 +40,10 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, length: int = 4096,
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, total = WordEncoder(tokenizer_file), TaskContext.get().partitionId(), 0
-        small = np.uint16 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else np.uint32
+        known, part, total = encoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        small = np.uint16 if max(known.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else np.uint32
         for batch in text_slices(batches):
-            ids, begins = with_end(*encoder.encode(batch["text"]), end_id)
+            ids, begins = with_end(*known.encode(batch["text"]), end_id)
             n = len(batch)
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array(np.full(n, part, np.int32)), pa.array(total + begins[:-1]),

@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType
 
 from lendlake.llm.grammar import Grammar, compress
 from lendlake.llm.stored import schema
-from lendlake.llm.tokens import WordEncoder, with_end
+from lendlake.llm.tokens import encoder, with_end
 from lendlake.llm.words import text_slices
 
 SHARD = ("part int, block int, counts array<int>, terminals int, rules binary, lengths binary, "
@@ -57,10 +57,10 @@ def write_archive(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
                .sortWithinPartitions("id", "tie").drop("tie"))
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(tokenizer_file), TaskContext.get().partitionId()
-        terminals = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
+        known, part = encoder(tokenizer_file), TaskContext.get().partitionId()
+        terminals = max(known.tokenizer.get_vocab_size(), end_id + 1)
         for block, batch in enumerate(text_slices(batches)):
-            ids, begins = with_end(*encoder.encode(batch["text"]), end_id)
+            ids, begins = with_end(*known.encode(batch["text"]), end_id)
             grammar = compress(ids, terminals)
             width, symbols = _packed(grammar.symbols)
             yield pa.RecordBatch.from_pydict({

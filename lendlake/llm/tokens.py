@@ -10,6 +10,7 @@ the whole text.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -39,7 +40,7 @@ def _ends(data: np.ndarray, begins: np.ndarray, whole: np.ndarray) -> np.ndarray
 
 
 class WordEncoder:
-    """Encodes texts piece by piece; made once in each task."""
+    """Encodes texts piece by piece."""
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -87,6 +88,12 @@ class WordEncoder:
                 before[np.searchsorted(ends, begins, "right")])
 
 
+@lru_cache(1)
+def encoder(path: str) -> WordEncoder:
+    """The encoder of this Python worker: what it learned in one task serves the next."""
+    return WordEncoder(path)
+
+
 def with_end(ids: np.ndarray, begins: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Append ``end_id`` to each text's ids."""
     begins_out = begins + np.arange(len(begins))
