@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 # One field: either a quoted run (doubled quotes allowed inside) or anything up
 # to the next comma.  The look-behind anchors each field at the line start or
-# just after a separating comma.
-FIELD_PATTERN = r'(?<=^|,)(?:"(?:[^"]|"")*"|[^,]*)'
+# just after a separating comma.  Possessive repeats never backtrack, so a long
+# field costs no stack.
+FIELD_PATTERN = r'(?<=^|,)(?:"(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def _unquote(field: Column) -> Column:

@@ -19,7 +19,9 @@ from lendlake.functions.conform import (
     text_too_long,
 )
 from lendlake.operators.features import single_version_rows
+from lendlake.session import scratch_dir
 from lendlake.sources import lake
+from lendlake.sources.csv_files import lowercase_columns, read_text_csv
 from lendlake.sources.intake import FILE, LINE_NO
 
 KEY = "sk_id_curr"
@@ -67,14 +69,17 @@ def spec_ddl(spec: list[StagingColumn]) -> str:
 
 
 def conform_typed(df: DataFrame, spec: list[StagingColumn]) -> DataFrame:
-    """Cast a typed table to its staging types (decimals round half away from zero)."""
+    """Cast a typed table to its staging types (decimals round half away from zero, NaN is NULL).
+
+    A number that does not fit its type is an error: it would be lost otherwise.
+    """
     cols = []
     for c in spec:
         v = F.col(f"`{c.name}`")
         if c.data_type == DECIMAL:
-            v = F.when(~F.isnan(v), v).try_cast(DECIMAL_TYPE)
+            v = F.when(~F.isnan(v), v).cast(DECIMAL_TYPE)
         elif c.data_type in (BIGINT, SMALLINT):
-            v = v.try_cast(c.data_type)
+            v = v.cast(c.data_type)
         cols.append(v.alias(c.name))
     return df.select(*cols)
 
@@ -104,15 +109,15 @@ def conform_text_columns(texts: DataFrame, spec: list[StagingColumn], keep: list
 # Refresh of a staging table from text records
 # --------------------------------------------------------------------------
 
-def refresh_report(typed: DataFrame, key: str = KEY, label: str = LABEL) -> DataFrame:
+def refresh_report(typed: DataFrame, key: str = KEY, label: str | None = LABEL) -> DataFrame:
     """n_records, n_null_keys, n_repeated_keys, n_constraint_violations, passed.
 
     ``typed`` carries ``__bad``.  Keys are counted per value first, so a hot
     key is combined map-side.
     """
+    unlabelled = F.col(label).isNull() if label else F.lit(False)
     per_key = typed.groupBy(F.col(key).alias("__k")).agg(
-        F.count(F.lit(1)).alias("c"),
-        F.count_if(F.col(label).isNull() | (F.col("__bad") > 0)).alias("v"))
+        F.count(F.lit(1)).alias("c"), F.count_if(unlabelled | (F.col("__bad") > 0)).alias("v"))
     return per_key.agg(
         F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("n_records"),
         F.coalesce(F.sum(F.when(F.col("__k").isNull(), F.col("c"))), F.lit(0)).cast("bigint").alias("n_null_keys"),
@@ -136,25 +141,27 @@ def gated_replace(typed: DataFrame, report_row, layer: str, table: str,
     return spark.table(f"`{layer}`.`{table}`").count()
 
 
+MALFORMED = "malformed_line"
+
+
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """A headed CSV file set read as text: names lower-cased, empty fields NULL.
 
-    No inference: every field stays a string, so nothing is lost before
-    typing.  Doubled quotes inside quoted fields are unescaped.
+    No inference: every field stays a string, so nothing is lost before typing.
+    A line with too many or too few fields is kept whole in ``malformed_line``.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
-           .option("inferSchema", False).option("mode", "PERMISSIVE").csv(path))
-    names = [c.lower() for c in raw.columns]
-    if len(set(names)) != len(names):
-        raise ValueError(f"column names collide once lower-cased: {raw.columns}")
-    return raw.toDF(*names)
+    texts = lowercase_columns(read_text_csv(spark, path, multi_line, MALFORMED))
+    return texts.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in texts.columns])
 
 
 def full_refresh_from_csv(spark: SparkSession, path: str, spec: list[StagingColumn],
                           layer: str = "staging", table: str = "application_train",
-                          multi_line: bool = False) -> DataFrame:
+                          multi_line: bool = False, label: str | None = LABEL) -> DataFrame:
     """Reload ``layer.table`` from CSV files, only when key and value checks pass.
 
+    A malformed line counts as a constraint violation, and so does a missing
+    label where the layout has one.
+
     One row: n_records, n_null_keys, n_repeated_keys, n_constraint_violations,
     passed, n_rows_written (the published table's count after the load, or 0).
     Set ``multi_line`` when quoted fields may hold line breaks (each file is
@@ -164,8 +171,9 @@ def full_refresh_from_csv(spark: SparkSession, path: str, spec: list[StagingColu
     missing = [c.name for c in spec if c.name not in texts.columns]
     if missing:
         raise ValueError(f"delivered file lacks columns: {missing}")
-    typed = conform_text_columns(texts, spec, [])
-    report = refresh_report(typed)
+    typed = conform_text_columns(texts, spec, [MALFORMED]).withColumn(
+        "__bad", F.col("__bad") + F.col(MALFORMED).isNotNull().cast("int"))
+    report = refresh_report(typed, label=label)
     row = report.first()
     written = gated_replace(typed, row, layer, table, [c.name for c in spec])
     return spark.createDataFrame([(row["n_records"], row["n_null_keys"], row["n_repeated_keys"],
@@ -197,13 +205,17 @@ def first_acceptable_per_key(typed: DataFrame, key: str = KEY) -> DataFrame:
             .withColumn("loaded", F.size("reasons") == 0))
 
 
-def batch_audit(marked: DataFrame) -> DataFrame:
+def batch_audit(marked: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """batch, file_name, n_rows, n_rejected per delivered file, batches by file name.
 
+    ``files`` lists all delivered files, those without a record included.
+
     The numbering window runs over one row per file.
     """
     per_file = marked.groupBy(FILE).agg(F.count_if(F.col("loaded")).alias("n_rows"),
                                         F.count_if(~F.col("loaded")).alias("n_rejected"))
+    if files is not None:
+        per_file = files.select(FILE).distinct().join(per_file, FILE, "left").na.fill(0)
     return per_file.select(F.row_number().over(Window.orderBy(FILE)).cast("int").alias("batch"),
                            FILE, "n_rows", "n_rejected")
 
@@ -213,10 +225,17 @@ def batch_audit(marked: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def split_by_parent(rows: DataFrame, column: str, parent_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(kept, quarantined): distinct rows whose ``column`` is / is not a parent key."""
-    distinct = rows.dropDuplicates()
+    """(kept, quarantined): distinct rows whose ``column`` is / is not a parent key.
+
+    Copies are removed and parents looked up once; both parts read the stored outcome.
+    """
     keys = parent_keys.select(F.col(column)).filter(F.col(column).isNotNull()).distinct()
-    return distinct.join(keys, column, "left_semi"), distinct.join(keys, column, "left_anti")
+    marked = rows.dropDuplicates().join(keys.withColumn("__known", F.lit(True)), column, "left")
+    path = scratch_dir(rows.sparkSession, "parents")
+    marked.write.parquet(path)
+    marked = rows.sparkSession.read.schema(marked.schema).parquet(path)
+    return (marked.filter("__known").select(*rows.columns),
+            marked.filter("__known IS NULL").select(*rows.columns))
 
 
 def clean_records(typed: DataFrame, columns: list[str], key: str = KEY) -> tuple[DataFrame, DataFrame]:

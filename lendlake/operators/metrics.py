@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendlake.session import scratch_dir
+
 SCORE = "score"
 LABEL = "label"
 
@@ -35,7 +37,11 @@ def with_prefix_sums(counts: DataFrame, partitions: int | None = None) -> DataFr
     """Add pos_below, neg_below (strictly lower scores), n_pos and n_neg."""
     spark = counts.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range borders come from a sample, so both uses below must see one and the same layout.
+    path = scratch_dir(spark, "score-ranges")
     ranged = counts.repartitionByRange(n, SCORE).withColumn("__range", F.spark_partition_id())
+    ranged.write.parquet(path)
+    ranged = spark.read.schema(ranged.schema).parquet(path)
     inside = Window.partitionBy("__range").orderBy(SCORE).rowsBetween(Window.unboundedPreceding, -1)
     local = (ranged
              .withColumn("__pos_in", F.coalesce(F.sum("pos").over(inside), F.lit(0)))

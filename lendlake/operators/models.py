@@ -13,6 +13,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier, LogisticRegression, RandomForestClassifier,
@@ -29,6 +30,7 @@ KEY = "sk_id_curr"
 LABEL = "target"
 HOLDOUT_FOLDS = 5  # rows with key mod 5 == 0 are held out
 SEED = 42
+SAVED = "name string, saved_at bigint, path string, numeric array<string>, categorical array<string>"
 
 
 @dataclass
@@ -134,13 +136,31 @@ def predict(model: PipelineModel, spec: FeatureSpec, df: DataFrame, keep: list[s
     return out.select(*keep, vector_to_array("probability")[1].alias("probability"))
 
 
-def save_model(spark: SparkSession, model: PipelineModel, name: str) -> str:
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    path = f"{warehouse_root(spark)}/models/{name}/v_{stamp}_{uuid.uuid4().hex[:8]}"
+def save_model(spark: SparkSession, model: PipelineModel, spec: FeatureSpec, name: str) -> str:
+    """Save a fitted pipeline and its feature list, and record it beside the models.
+
+    The record is written last, so a save that broke off is never loaded.
+    """
+    saved_at = time.time_ns()
+    path = f"{warehouse_root(spark)}/models/{name}/v_{saved_at}_{uuid.uuid4().hex[:8]}"
     model.write().save(path)
+    record = spark.createDataFrame([(name, saved_at, path, spec.numeric, spec.categorical)], SAVED)
+    record.coalesce(1).write.mode("append").parquet(f"{warehouse_root(spark)}/models/saved")
     return path
 
 
+def load_latest(spark: SparkSession, name: str) -> tuple[PipelineModel, FeatureSpec] | None:
+    """The model saved last under a name, with its feature list; None where there is none."""
+    try:
+        records = spark.read.schema(SAVED).parquet(f"{warehouse_root(spark)}/models/saved")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    row = records.filter(F.col("name") == name).orderBy(F.desc("saved_at")).first()
+    return row and (PipelineModel.load(row["path"]), FeatureSpec(list(row["numeric"]), list(row["categorical"])))
+
+
 def source_importances(model: PipelineModel, spec: FeatureSpec, sample: DataFrame,
                        all_features: list[str] | None = None) -> list[tuple[str, float]]:
     """Importances of the tree model summed per source column, normalized to 1.

@@ -302,7 +302,7 @@ def profile_report(df: DataFrame, label: str = "target", k: int = 15) -> DataFra
     ensure_checkpoint_dir(spark)
     parts = profile_partials(df, label).checkpoint(eager=True)
     totals = parts.agg(
-        F.sum("n").alias("n_rows"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
         *[F.sum(f"m{i}").alias(f"m{i}") for i in range(len(fields))],
         *[F.max(f"l{j}").alias(f"l{j}") for j in range(len(texts))],
     )

@@ -31,8 +31,9 @@ def create_and_promote_staging_table(spark: SparkSession, data_dir: str) -> Data
 
     The table is created (empty) in the default layer, copied into staging,
     the copy's row count checked against the source, then the default-layer
-    table is dropped.  Returns one row per column with the moved table's
-    row count; a five-row preview is logged.
+    table is dropped.  Returns one row per column of the moved table, as the
+    catalog has it, with its row count.  Its first five rows are in
+    ``staging.application_train_preview``.
     """
     apps = read_table(spark, data_dir, "application_train")
     spec = loading.staging_spec(apps.schema)
@@ -44,9 +45,13 @@ def create_and_promote_staging_table(spark: SparkSession, data_dir: str) -> Data
     lake.promote(spark, "application_train", "default", "staging")
     if spark.catalog.tableExists("default.application_train"):
         raise RuntimeError("application_train is still in the default layer after the move")
-    lake.preview_rows(spark, "staging", "application_train", 5, ["sk_id_curr"]).collect()
-    n_rows = spark.table("staging.application_train").count()
-    return loading.spec_frame(spark, spec).withColumn("n_rows", F.lit(n_rows).cast("bigint"))
+    moved = spark.table("staging.application_train")
+    lake.replace_table(lake.preview_rows(spark, "staging", "application_train", 5, ["sk_id_curr"]),
+                       "staging", "application_train_preview")
+    required = {c.name for c in spec if not c.nullable}
+    stored = [loading.StagingColumn(i + 1, f.name, f.dataType.simpleString(), f.name not in required)
+              for i, f in enumerate(moved.schema)]
+    return loading.spec_frame(spark, stored).withColumn("n_rows", F.lit(moved.count()).cast("bigint"))
 
 
 # --------------------------------------------------------------------------
@@ -94,7 +99,10 @@ def application_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def application_smoke_load(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
-    """Trial-load the first n records into an empty scratch table; never raises."""
+    """Trial-load the first n records into an empty scratch table; never raises.
+
+    The scratch table keeps its rows unless all checks pass.
+    """
     schema = "passed boolean, n_rows bigint, error string"
     try:
         lines = _lines(spark, data_dir)
@@ -109,9 +117,6 @@ def application_smoke_load(spark: SparkSession, data_dir: str, n: int = 100) ->
             (F.count("sk_id_curr") - F.count_distinct("sk_id_curr")).alias("repeats"),
             F.count_if(F.exists("reasons", lambda r: F.split(r, ":")[0] != "null_key")).alias("bad"),
         ).first()
-        scratch = lake.create_empty_table(
-            spark, "staging", "application_smoke",
-            ", ".join(f"`{c}` {intake.staging_type(c)}" for c in columns))
         problems = []
         if checks["null_keys"]:
             problems.append(f"{checks['null_keys']} records without a key")
@@ -121,17 +126,20 @@ def application_smoke_load(spark: SparkSession, data_dir: str, n: int = 100) ->
             problems.append(f"{checks['bad']} records breaking a column constraint")
         if problems:
             return spark.createDataFrame([(False, 0, "; ".join(problems))], schema)
+        scratch = lake.create_empty_table(
+            spark, "staging", "application_smoke",
+            ", ".join(f"`{c}` {intake.staging_type(c)}" for c in columns))
         typed.select(*scratch.columns).write.insertInto("staging.application_smoke")
         return spark.createDataFrame([(True, checks["n"], None)], schema)
     except Exception as exc:  # the trial load reports every failure instead of raising
-        return spark.createDataFrame([(False, 0, f"{type(exc).__name__}: {exc}"[:2000])], schema)
+        return spark.createDataFrame([(False, 0, f"{type(exc).__name__}: {exc}")], schema)
 
 
 def application_first_column_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five columns typed and appended to the wide staging table, gated on keys and labels.
 
     Returns the five typed columns.  The append into
-    ``staging.application_first_load`` (the 122-column layout, other columns
+    ``staging.application_train`` (the 122-column layout, other columns
     NULL) happens only when every key and label is present and no key repeats
     or is already stored; the outcome is recorded in
     ``staging.application_first_load_report``.
@@ -147,10 +155,10 @@ def application_first_column_load(spark: SparkSession, data_dir: str) -> DataFra
     ensure_checkpoint_dir(spark)
     rows = rows.checkpoint(eager=True)
     wide_spec = loading.staging_spec(read_table(spark, data_dir, "application_train").schema)
-    if lake.table_exists(spark, "staging", "application_first_load"):
-        wide = spark.table("staging.application_first_load")
+    if lake.table_exists(spark, "staging", "application_train"):
+        wide = spark.table("staging.application_train")
     else:
-        wide = lake.create_empty_table(spark, "staging", "application_first_load", loading.spec_ddl(wide_spec))
+        wide = lake.create_empty_table(spark, "staging", "application_train", loading.spec_ddl(wide_spec))
     keys = check_unique_key(rows, "sk_id_curr", wide).first()
     null_labels = rows.filter(F.col("target").isNull()).count()
     reasons = []
@@ -166,7 +174,7 @@ def application_first_column_load(spark: SparkSession, data_dir: str) -> DataFra
         filled = rows.select(*[
             (F.col(c.name) if c.name in rows.columns else F.lit(None)).cast(c.data_type).alias(c.name)
             for c in wide_spec])
-        filled.write.insertInto("staging.application_first_load")
+        filled.write.insertInto("staging.application_train")
     lake.replace_table(
         spark.createDataFrame([(not reasons, "; ".join(reasons) or None)], "appended boolean, reason string"),
         "staging", "application_first_load_report")
@@ -175,8 +183,9 @@ def application_first_column_load(spark: SparkSession, data_dir: str) -> DataFra
 
 def load_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records loaded and rejected per delivered file under the chunked-load rules."""
-    marked = loading.first_acceptable_per_key(intake.typed_records(_lines(spark, data_dir), materialize=True))
-    return loading.batch_audit(marked)
+    lines = _lines(spark, data_dir)
+    marked = loading.first_acceptable_per_key(intake.typed_records(lines, materialize=True))
+    return loading.batch_audit(marked, lines)
 
 
 # --------------------------------------------------------------------------
@@ -232,7 +241,7 @@ def stage_text_sources(spark: SparkSession, csv_sources: dict[str, str], source_
         texts = loading.read_csv_text(spark, path)
         staged = lake.replace_table(texts.withColumn("source_file", F.col("_metadata.file_path")),
                                     "staging", f"{name}_text")
-        reports.append((name, source_rows[name].count(), staged.count(), len(texts.columns)))
+        reports.append((name, source_rows[name].count(), staged.count(), len(texts.columns) - 1))
     if intake_lines is not None:
         staged = lake.replace_table(stage_text(intake_lines), "staging", "intake_lines_text")
         n_lines = intake_lines.filter(F.col("line_no") > 1).count()
@@ -243,8 +252,8 @@ def stage_text_sources(spark: SparkSession, csv_sources: dict[str, str], source_
 
 def conform_to_table_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications table in its staging types: key BIGINT, label SMALLINT,
-    integers BIGINT, doubles DECIMAL(14,3) (half away from zero; NaN and values
-    that do not fit become NULL), text unchanged."""
+    integers BIGINT, doubles DECIMAL(14,3) (half away from zero; NaN becomes
+    NULL), text unchanged.  A number that does not fit is an error."""
     apps = read_table(spark, data_dir, "application_train")
     return loading.conform_typed(apps, loading.staging_spec(apps.schema))
 

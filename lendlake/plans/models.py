@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendlake.operators import explain, metrics, models, scoring
-from lendlake.plans.features import applicant_modeling_table, scoring_feature_table
+from lendlake.plans.features import applicant_modeling_table, build_scoring_table, scoring_feature_table
 from lendlake.sources import lake
 
 MODEL_KINDS = ("logistic", "random_forest", "boosted_trees")
@@ -29,7 +29,7 @@ def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _publish_fit(spark: SparkSession, kind: str, model: PipelineModel, spec: models.FeatureSpec,
                  train: DataFrame) -> None:
     """Save the fitted model; for tree models also write its importances table."""
-    models.save_model(spark, model, f"default_{kind}")
+    models.save_model(spark, model, spec, f"default_{kind}")
     if kind != "logistic":
         imp = models.source_importances(model, spec, train)
         lake.replace_table(spark.createDataFrame(imp, "feature string, importance double"),
@@ -114,9 +114,25 @@ def score_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.replace_table(scores, "features", "applicant_scores")
 
 
+def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every applicant awaiting a decision with the latest saved boosted-tree model.
+
+    Trains that model first only where none was ever saved.
+    """
+    found = models.load_latest(spark, "default_boosted_trees")
+    if found is None:
+        train_boosted_trees_default_model(spark, data_dir)
+        found = models.load_latest(spark, "default_boosted_trees")
+    scores = models.predict(*found, scoring_feature_table(spark, data_dir), [models.KEY])
+    return lake.replace_table(scores, "features", "applicant_model_scores")
+
+
 def explain_linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-applicant log-odds attributions of the fixed linear model."""
-    return explain.linear_attributions(scoring_feature_table(spark, data_dir))
+    """Per-applicant log-odds attributions of the fixed linear model.
+
+    Only the histories behind the model's few features are read.
+    """
+    return explain.linear_attributions(build_scoring_table(spark, data_dir))
 
 
 def global_feature_influence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,10 +155,8 @@ def explain_tree_predictions(spark: SparkSession, data_dir: str, n_samples: int
     tree = model.stages[-1]
     applicants = prefix.transform(models.as_model_input(scoring_feature_table(spark, data_dir), spec,
                                                         [models.KEY]))
-    n_train = train.count()
-    fraction = min(1.0, 4.0 * background_size / max(n_train, 1))
-    sample = (prefix.transform(models.as_model_input(train, spec, [models.KEY]))
-              .sample(False, fraction, models.SEED).orderBy(models.KEY).limit(background_size)
+    drawn = train.orderBy(F.xxhash64(F.lit(models.SEED), models.KEY)).limit(background_size)
+    sample = (prefix.transform(models.as_model_input(drawn, spec, [models.KEY]))
               .select("features").collect())
     schema = T.StructType([T.StructField("bid", T.LongType()), T.StructField("features", VectorUDT())])
     background = spark.createDataFrame([(i, r["features"]) for i, r in enumerate(sample)], schema)

@@ -12,16 +12,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lendlake.functions.missing import token_to_null
 from lendlake.sources import intake
 
 
-def read_text_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Every field as a string, exactly as written (empty fields stay empty)."""
-    return (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
-            .option("inferSchema", False).option("nullValue", None).option("emptyValue", "")
-            .option("mode", "PERMISSIVE").csv(path))
+def read_text_csv(spark: SparkSession, path: str, multi_line: bool = False,
+                  malformed_column: str | None = None) -> DataFrame:
+    """Every field as a string, exactly as written, outer spaces included.
+
+    A line with too many or too few fields is an error, or, with
+    ``malformed_column``, kept whole in that column, which is NULL for all other lines.
+    """
+    reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+              .option("inferSchema", False).option("emptyValue", "").option("columnPruning", False)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    schema = T.StructType([T.StructField(f.name, T.StringType()) for f in reader.csv(path).schema])
+    if malformed_column is None:
+        return reader.option("mode", "FAILFAST").schema(schema).csv(path)
+    return (reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", malformed_column)
+            .schema(schema.add(malformed_column, T.StringType())).csv(path))
 
 
 def lowercase_columns(df: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lendlake.session import warehouse_root
 
@@ -44,14 +45,25 @@ def _is_partitioned(spark: SparkSession, name: str) -> bool:
     return any(c.isPartition for c in spark.catalog.listColumns(name))
 
 
-def point_table(spark: SparkSession, layer: str, table: str, path: str) -> None:
+def point_table(spark: SparkSession, layer: str, table: str, path: str,
+                schema: StructType | None = None, partition_by: tuple[str, ...] = ()) -> None:
     """Make ``layer.table`` read the Parquet data at ``path``.
 
+    Pass ``schema`` (and the partition columns in it) where the folder may hold no rows yet.
+
     An unpartitioned table with an unchanged schema is repointed in place;
     otherwise the (external) table definition is replaced, which never
     deletes data.  Partition folders such as ``batch_id=N`` are registered.
     """
     name = f"`{layer}`.`{table}`"
+    if schema is not None:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{parts} LOCATION '{path}'")
+        if partition_by:
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        return
     if table_exists(spark, layer, table):
         new_schema = spark.read.parquet(path).schema
         if not _is_partitioned(spark, name) and spark.table(name).schema == new_schema:

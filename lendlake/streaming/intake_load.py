@@ -14,12 +14,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lendlake.operators.loading import first_acceptable_per_key
 from lendlake.sources import intake
 from lendlake.streaming.common import BATCH, LINES_SCHEMA, read_batches, run_available, write_batch
 
 KEY = "sk_id_curr"
+REJECTS = "source_file string, line_no bigint, reasons array<string>, raw_line string"
 
 
 def load_batch(batch: DataFrame, batch_id: int, table_path: str, rejects_path: str) -> None:
@@ -45,8 +47,10 @@ def load_batch(batch: DataFrame, batch_id: int, table_path: str, rejects_path: s
     write_batch(marked.filter(~F.col("loaded")).select(
         F.col("file_name").alias("source_file"), "line_no", "reasons", F.col("line").alias("raw_line")),
         rejects_path, batch_id)
-    write_batch(marked.groupBy(F.col("file_name").alias("source_file")).agg(
-        F.count_if("loaded").alias("n_rows"), F.count_if(~F.col("loaded")).alias("n_rejected")),
+    counts = marked.groupBy("file_name").agg(
+        F.count_if("loaded").alias("n_rows"), F.count_if(~F.col("loaded")).alias("n_rejected"))
+    write_batch(lines.select("file_name").distinct().join(counts, "file_name", "left").na.fill(0)
+                .withColumnRenamed("file_name", "source_file"),
         f"{rejects_path}_batches", batch_id)
     marked.unpersist()
     lines.unpersist()
@@ -60,7 +64,17 @@ def chunked_stream_load(spark: SparkSession, landing: str, checkpoint: str, tabl
     writer = stream.writeStream.foreachBatch(
         lambda df, bid: load_batch(df, bid, table_path, rejects_path))
     run_available(writer, checkpoint)
-    return spark.read.parquet(table_path).drop(BATCH)
+    loaded = read_batches(spark, table_path)
+    if loaded is None:
+        lines = spark.read.schema(LINES_SCHEMA).option("recursiveFileLookup", "true").parquet(landing)
+        return spark.createDataFrame([], loaded_schema(intake.header_columns(lines)))
+    return loaded.drop(BATCH)
+
+
+def loaded_schema(header: list[str]) -> T.StructType:
+    """Columns of the loaded rows."""
+    types = ", ".join(f"`{h.lower()}` {intake.staging_type(h.lower())}" for h in header)
+    return T.StructType.fromDDL(f"{types}, source_file string")
 
 
 def batch_report(spark: SparkSession, rejects_path: str) -> DataFrame:

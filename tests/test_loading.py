@@ -133,18 +133,18 @@ def _small_delivery(spark, sf001, root):
 def test_first_column_load_appends_once(spark, sf001):
     root = scratch_dir(spark, "test-first-load")
     _small_delivery(spark, sf001, root)
-    if lake.table_exists(spark, "staging", "application_first_load"):
-        spark.sql("DROP TABLE staging.application_first_load")
+    if lake.table_exists(spark, "staging", "application_train"):
+        spark.sql("DROP TABLE staging.application_train")
     rows = plans.application_first_column_load(spark, root)
     assert rows.count() == 2
     assert spark.table("staging.application_first_load_report").first().appended
-    wide = spark.table("staging.application_first_load")
+    wide = spark.table("staging.application_train")
     assert wide.count() == 2 and len(wide.columns) == 122
     assert wide.filter(F.col("amt_credit").isNotNull()).count() == 0
     plans.application_first_column_load(spark, root)
     report = spark.table("staging.application_first_load_report").first()
     assert not report.appended and "already stored" in report.reason
-    assert spark.table("staging.application_first_load").count() == 2
+    assert spark.table("staging.application_train").count() == 2
 
 
 def test_smoke_load_keeps_rows_on_success(spark, sf001):
