@@ -4,13 +4,13 @@ Linear model: phi_i = b_i * (x_i - mean x_i) in log-odds (the exact Shapley
 value of a linear model with independent features).
 
 Tree model: sampled feature orderings (Strumbelj and Kononenko, 2014).  For
-each applicant, sample m and feature j, a random ordering of the source
-features and a background row z are drawn from hashes of (key, m); two
-instances are built, taking features ordered before j (and j itself, in the
-first) from the applicant and the rest from z.  phi_j is the mean difference
-of the model's probabilities.  Every (applicant, sample, feature) row is
-independent, so the work spreads over all tasks; the background sample is
-bounded by its size parameter.
+each applicant and sample m, a random ordering of the source features and a
+background row z are drawn from hashes of (key, m).  Starting at z, one feature
+after the other takes the applicant's value; phi_j is the mean change of the
+model's probability at the step of feature j.  Neighbouring features share the
+evaluation between them.  Every (applicant, sample, step) row is independent, so
+the work spreads over all tasks; the background sample is bounded by its size
+parameter.
 """
 
 from __future__ import annotations
@@ -77,25 +77,26 @@ def sampled_tree_attributions(vectors: DataFrame, background: DataFrame, classif
     draws = draws.join(F.broadcast(bg), "bid")
     prio = F.transform(F.sequence(F.lit(0), F.lit(n_src - 1)),
                        lambda i: F.xxhash64(F.col(key), F.col("m"), i))
-    draws = draws.withColumn("prio", prio)
-    rows = draws.select(key, "m", "x", "z", "prio",
-                        F.explode(F.sequence(F.lit(0), F.lit(n_src - 1))).alias("j"))
+    order = F.array_sort(F.transform(F.col("prio"), lambda p, i: F.struct(p.alias("p"), i.alias("j"))))
+    draws = draws.withColumn("prio", prio).withColumn("order", order)
+    # Step k takes the first k features of the ordering from the applicant.
+    step = F.explode(F.sequence(F.lit(0), F.lit(n_src))).alias("k")
+    steps = draws.select(key, "x", "z", "prio", "order", step).select(
+        key, "x", "z", "prio", F.get("order", F.col("k") - 1).alias("last"), F.get("order", F.col("k")).alias("next"))
     sources = F.array(*[F.lit(s) for s in slot_sources])
 
-    def hybrid(include_j: bool):
-        def pick(zx):
-            s = zx["s"]
-            p_s = F.element_at(F.col("prio"), s + 1)
-            p_j = F.element_at(F.col("prio"), F.col("j") + 1)
-            take_x = (p_s < p_j) | ((s == F.col("j")) if include_j else F.lit(False))
-            return F.when(take_x, zx["xv"]).otherwise(zx["zv"])
-        zipped = F.arrays_zip(F.col("x").alias("xv"), F.col("z").alias("zv"), sources.alias("s"))
-        return array_to_vector(F.transform(zipped, pick))
-
-    plus = rows.select(key, "m", "j", hybrid(True).alias("features"), F.lit(1.0).alias("sign"))
-    minus = rows.select(key, "m", "j", hybrid(False).alias("features"), F.lit(-1.0).alias("sign"))
-    scored = classifier.transform(plus.unionByName(minus))
-    contrib = scored.select(key, "j", (F.col("sign") * vector_to_array("probability")[1]).alias("d"))
+    def pick(slot):
+        taken = F.element_at(F.col("prio"), slot["s"] + 1) <= F.col("last.p")
+        return F.when(taken, slot["xv"]).otherwise(slot["zv"])
+
+    zipped = F.arrays_zip(F.col("x").alias("xv"), F.col("z").alias("zv"), sources.alias("s"))
+    hybrids = steps.select(key, F.col("last.j").alias("gained"), F.col("next.j").alias("lost"),
+                           array_to_vector(F.transform(zipped, pick)).alias("features"))
+    # A step's probability counts for the feature taken last and against the one taken next.
+    scored = classifier.transform(hybrids).select(key, "gained", "lost", vector_to_array("probability")[1].alias("y"))
+    contrib = scored.select(key, F.inline(F.array(
+        F.struct(F.col("gained").alias("j"), F.col("y").alias("d")),
+        F.struct(F.col("lost").alias("j"), (-F.col("y")).alias("d"))))).where("j IS NOT NULL")
     names = F.array(*[F.lit(n) for n in source_names])
     return (contrib.groupBy(key, "j").agg((F.sum("d") / n_samples).alias("phi"))
             .select(key, F.element_at(names, F.col("j") + 1).alias("feature"), "phi"))

@@ -56,6 +56,27 @@ def test_top_reasons_are_positive_and_ordered(spark, odd):
         assert all(a[1] >= b[1] for a, b in zip(ranks, ranks[1:]))
 
 
+def test_sampled_attributions_of_an_additive_model_are_exact(spark):
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    class Additive:
+        """Its probability is a sum over slots, so every ordering gives the same attributions."""
+
+        def transform(self, df):
+            x = F.expr("0.1 * v[0] + 0.2 * v[1] + 0.3 * v[2]")
+            values = df.withColumn("v", vector_to_array("features"))
+            return values.withColumn("probability", array_to_vector(F.array(1 - x, x)))
+
+    vectors = spark.createDataFrame([(1, [1.0, 0.0, 0.5]), (2, [0.0, 1.0, 1.0])], "sk_id_curr long, v array<double>")
+    background = spark.createDataFrame([(0, [0.0, 0.0, 1.0])], "bid long, v array<double>")
+    as_vector = lambda df, key: df.select(key, array_to_vector("v").alias("features"))
+    # Slots 0 and 2 belong to one source feature.
+    got = explain.sampled_tree_attributions(as_vector(vectors, "sk_id_curr"), as_vector(background, "bid"), Additive(),
+                                            [1, 0, 1], ["a", "b"], n_samples=3)
+    assert {(r.sk_id_curr, r.feature): round(r.phi, 9) for r in got.collect()} == {
+        (1, "a"): 0.0, (1, "b"): -0.05, (2, "a"): 0.2, (2, "b"): 0.0}
+
+
 def test_tree_attributions_add_up_exactly(spark, odd):
     from pyspark.ml import PipelineModel
     from pyspark.ml.functions import vector_to_array
