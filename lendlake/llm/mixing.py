@@ -11,7 +11,7 @@ from lendlake.llm.stored import join_with_nulls, schema
 
 # Documents of one source and size are ranked in this many slots, so that no task ranks them all.
 SLOTS = 64
-# Budgets above this many words are first brought down with the largest documents.
+# Up to this many words the knapsack fits a budget by itself.
 EXACT_WORDS = 1 << 14
 
 
@@ -44,22 +44,60 @@ def subset_sum(sizes: list[int], counts: list[int], budget: int) -> list[int]:
     return taken
 
 
-def fit_counts(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """Documents to take of each size: the same share of every size first, then whatever fits the rest."""
+def draw_counts(counts: np.ndarray, share: float, random: np.random.Generator) -> np.ndarray:
+    """Take ``share`` of the documents of every size, rounded up or down by chance.
+
+    Neighbouring sizes settle their fractions between them, so every document
+    has the same chance and the sum over any run of sizes stays within a few documents of its share.
+    """
+    exact = counts * min(1.0, share)
+    taken = exact.astype(np.int64)
+    fractions = exact - taken
+    open_, chance = -1, 0.0
+    for i, luck in zip(np.flatnonzero(fractions).tolist(), random.random(len(counts)).tolist()):
+        own = float(fractions[i])
+        both = chance + own
+        if both < 1:
+            open_, chance = (i if luck * both < own else open_), both
+        else:
+            first = luck * (2 - both) < 1 - own
+            taken[open_ if first else i] += 1
+            open_, chance = (i if first else open_), both - 1
+    if random.random() < chance:
+        taken[open_] += 1
+    return taken
+
+
+def fit_counts(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0) -> np.ndarray:
+    """Documents to take of each size, in ascending order: the same share of every size, then whatever fits the rest.
+
+    The rest is ``EXACT_WORDS`` at most.  Where the share is further off, by a long
+    document, shorter ones are drawn in the same way and added or given back.
+    """
     total = int((sizes * counts).sum())
     if total == 0:
         return np.zeros(len(sizes), np.int64)
-    taken = (counts * (budget / total)).astype(np.int64).clip(0, counts)
-    rest = budget - int((taken * sizes).sum())
-    for i in np.argsort(-sizes, kind="stable"):
-        if rest <= EXACT_WORDS:
+    random = np.random.default_rng(seed % (1 << 64))
+    spare = min(budget, EXACT_WORDS // 2)
+    taken = draw_counts(counts, (budget - spare) / total, random)
+    # The second time makes up for a long document that only the knapsack could place.
+    for _ in range(2):
+        while True:
+            rest = budget - int((taken * sizes).sum())
+            off = rest - spare
+            free = counts - taken if off > 0 else taken
+            small = np.where(4 * sizes <= abs(off), free, 0)
+            words = int((small * sizes).sum())
+            if 2 * abs(off) <= spare or words == 0:
+                break
+            taken = taken + (1 if off > 0 else -1) * draw_counts(small, abs(off) / words, random)
+        free = counts - taken if rest > 0 else taken
+        # In a drawn order, as the knapsack ends with the first documents that fit.
+        order = random.permutation(len(sizes))
+        more = np.array(subset_sum(sizes[order].tolist(), free[order].tolist(), abs(rest)), np.int64)
+        taken[order] += more if rest > 0 else -more
+        if abs(budget - int((taken * sizes).sum())) <= EXACT_WORDS:
             break
-        more = min(int(counts[i] - taken[i]), (rest - EXACT_WORDS) // max(1, int(sizes[i])))
-        taken[i] += more
-        rest -= more * int(sizes[i])
-    order = np.argsort(sizes, kind="stable")
-    more = subset_sum(sizes[order].tolist(), (counts - taken)[order].tolist(), rest)
-    taken[order] += np.array(more, np.int64)
     return taken
 
 
@@ -91,8 +129,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
 
     Documents are counted by source and exact size.  A source whose target is
     above its own size takes all its documents once, or more often, and a part
-    of them once more; the part's number of documents of each size comes from
-    ``fit_counts``, and which ones they are from a seeded hash of the whole row.
+    of them once more; the part's number of documents of each size is drawn by
+    ``fit_counts``, and which ones they are by a seeded hash of the whole row.
 
     Returns ``docs`` with ``source_size``, ``target`` and ``copies``.  NULL is a source
     like any other; a document of size zero counts as one that adds nothing.
@@ -114,7 +152,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
         every = min(most, int(target // whole)) if whole else 0
         sizes, first = np.unique(group["size"].to_numpy(), return_index=True)
         counts = np.add.reduceat(group["n"].to_numpy(), first)
-        taken = fit_counts(sizes, counts, round(target) - every * whole) if every < most else 0 * counts
+        taken = fit_counts(sizes, counts, round(target) - every * whole, seed) if every < most else 0 * counts
         before = group["n"].cumsum() - group["n"]
         before -= np.repeat(before.to_numpy()[first], np.diff(np.append(first, len(group))))
         quota = np.repeat(taken, np.diff(np.append(first, len(group)))) - before
