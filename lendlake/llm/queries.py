@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendlake.llm import brown, language, mixing, packing, piecewise, quality, repeats, simhash, token_archive, warc
+from lendlake.llm import (
+    brown, fill_middle, language, mixing, packing, piecewise, private_data, quality, repeats, simhash, spelling,
+    token_archive, warc,
+)
 from lendlake.llm.stored import stored
 from lendlake.session import scratch_dir
 
@@ -117,3 +120,29 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     found = brown.score(_documents(spark, data_dir), ~held_out)
     return found.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                         "base_score", "score")
+
+
+def filled_in_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rewritten so that its middle comes last, and rebuilt from that."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    found = fill_middle.rewrite(docs, percent=90, suffix_first_percent=20, seed=1)
+    return found.select("doc_id", F.col("n_units").alias("n"), "form", F.col("prefix_units").alias("prefix_chars"),
+                        F.col("middle_units").alias("middle_chars"), F.sha2("text", 256).alias("output_sha256"),
+                        F.sha2(fill_middle.restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual spelling of every word of the documents, where about one word in 97 has lost a letter."""
+    counts = spelling.word_counts(_documents(spark, data_dir), slip_every=97, shortest=5)
+    return spelling.variants(counts, fewest=3, times=2).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts of what fixed patterns find, and all spans with those of the model."""
+    docs = _documents(spark, data_dir)
+    found = private_data.find(docs.select("doc_id", "text"), private_data.fit(docs))
+    known = F.filter("spans", lambda s: s["by_pattern"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter(known, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+              for kind in private_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
