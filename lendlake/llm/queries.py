@@ -143,6 +143,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = private_data.find(docs.select("doc_id", "text"), private_data.fit(docs))
     known = F.filter("spans", lambda s: s["by_pattern"])
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter(known, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+    kinds = F.transform(known, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
               for kind in private_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
