@@ -11,9 +11,11 @@ the tags of the whole text, so they may be longer than a window.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -132,8 +134,7 @@ class _Reader:
         """Gradients of the weights, given those of the scores."""
         hidden, n = self.moves.shape[1], codes.shape[1]
         h_slope, c_slope = np.zeros((hidden, n), np.float32), np.zeros((hidden, n), np.float32)
-        moves, out, inputs = np.zeros_like(self.moves), np.zeros_like(self.out), np.zeros_like(self.inputs)
-        classes = np.arange(CLASSES)
+        moves, out, by_place = np.zeros_like(self.moves), np.zeros_like(self.out), []
         for t, h, before, z, gates, squashed in reversed(kept):
             i, f, o, new = gates[:hidden], gates[hidden:2 * hidden], gates[2 * hidden:], z[3 * hidden:]
             out += slope[t] @ (o * squashed).T
@@ -142,9 +143,10 @@ class _Reader:
             z_slope = np.concatenate([c_slope * new, c_slope * before, h_slope * squashed, c_slope * i]) * (1 - z ** 2)
             z_slope[:3 * hidden] *= 0.5
             moves += z_slope @ h.T
-            inputs += z_slope @ (codes[t][:, None] == classes).astype(np.float32)
+            by_place.append(z_slope)
             h_slope, c_slope = self.moves.T @ z_slope, c_slope * f
-        return [inputs, moves, out]
+        read = np.concatenate([codes[k[0]] for k in reversed(kept)])
+        return [np.concatenate(by_place, 1) @ (read[:, None] == np.arange(CLASSES)).astype(np.float32), moves, out]
 
 
 @dataclass
@@ -278,18 +280,8 @@ def examples(docs: DataFrame, per_kind: int, id_column: str = "doc_id", text_col
     return rows.mapInArrow(drawn, "label int, draw long, chars binary, start int, end int")
 
 
-def fit(docs: DataFrame, per_kind: int = 400, steps: int = 700, hidden: int = 12, seed: int = 0,
-        id_column: str = "doc_id", text_column: str = "text") -> Tagger | None:
-    """Learn from at most ``per_kind`` places of each kind, as many other digits and four times as many other places; None where the patterns find nothing to learn from.
-
-    Card numbers with a wrong check digit count as labelled spans here: a slip does
-    not make them less personal.
-    """
-    found = stored(examples(docs, per_kind, id_column, text_column), "examples")
-    by_label = [found.where(F.col("label") == k).orderBy("draw", "chars", "start").limit(per_kind * (1 if k else 4)).collect()
-                for k in range(6)]
-    if not any(by_label[1:5]):
-        return None
+def _train(by_label: list[list[tuple[bytes, int, int]]], steps: int, hidden: int, seed: int) -> Tagger:
+    """Fit to examples (characters, start and end of the span) of every label with Adam."""
     random = np.random.default_rng(seed)
     tags = len(KINDS) + 1
     normal = lambda *shape: (random.normal(size=shape) * 0.3).astype(np.float32)
@@ -304,17 +296,17 @@ def fit(docs: DataFrame, per_kind: int = 400, steps: int = 700, hidden: int = 12
     for step in range(1, steps + 1):
         codes, truth = np.zeros((TRAINED, 128), np.uint8), np.zeros((TRAINED, 128), np.int64)
         for column in range(128):
-            row = by_label[label := labels[random.integers(len(labels))]]
-            row = row[random.integers(len(row))]
-            span = bytes(row.chars[row.start:row.end])
+            rows = by_label[label := labels[random.integers(len(labels))]]
+            chars, start, end = rows[random.integers(len(rows))]
+            span = chars[start:end]
             if 0 < label < 5 and random.random() < 0.4:
                 span = _rewritten(label, span, random)
-            text = bytes(row.chars[:row.start]) + span + bytes(row.chars[row.end:])
-            shift = int(random.integers(max(0, min(row.start, row.start + len(span) - TRAINED)), row.start + 1))
+            text = chars[:start] + span + chars[end:]
+            shift = int(random.integers(max(0, min(start, start + len(span) - TRAINED)), start + 1))
             part = np.frombuffer(text[shift:shift + TRAINED], np.uint8)
             codes[:len(part), column] = CLASS[part]
             if 0 < label < 5:
-                truth[row.start - shift:row.start - shift + len(span), column] = label
+                truth[start - shift:start - shift + len(span), column] = label
         kept = ([], [])
         scores = model.scores(codes, kept)
         chances, expected = _chances(scores, model.moves)
@@ -331,6 +323,54 @@ def fit(docs: DataFrame, per_kind: int = 400, steps: int = 700, hidden: int = 12
     return model
 
 
+def fit(docs: DataFrame, per_kind: int = 400, steps: int = 700, hidden: int = 12, seed: int = 0,
+        id_column: str = "doc_id", text_column: str = "text") -> Tagger | None:
+    """Learn from a bounded sample; None where the patterns find nothing to learn from.
+
+    It has at most ``per_kind`` spans of each kind, as many digits outside of spans and four times as many other places.
+    Card numbers with a wrong check digit count as labelled spans here: a slip does
+    not make them less personal.
+    """
+    found = stored(examples(docs, per_kind, id_column, text_column), "examples")
+    drawn = [found.where(F.col("label") == k).orderBy("draw", "chars", "start").limit(per_kind * (1 if k else 4)) for k in range(6)]
+
+    def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((tuple(r.values()) for b in batches for r in b.to_pylist()))
+        by_label = [[r[2:] for r in rows if r[0] == k] for k in range(6)]
+        if any(by_label[1:5]):
+            yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(_train(by_label, steps, hidden, seed))]})
+
+    # One task trains on the bounded sample, so that the driver stays free and a lost executor costs only a rerun.
+    model = reduce(DataFrame.unionByName, drawn).coalesce(1).mapInArrow(learned, "model binary").first()
+    return model and pickle.loads(model[0])
+
+
+def find(docs: DataFrame, model: Tagger | None, text_column: str = "text") -> DataFrame:
+    """Add ``spans`` to every row: kind, start and end (characters from 0, end exclusive) and whether a pattern found it.
+
+    The model's spans are added where they touch none of the patterns'.  NULL and
+    empty texts have none.  An existing column ``spans`` is replaced.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    own = [c for c in docs.columns if c != "spans"]
+    one = StructType().add("kind", StringType()).add("start", LongType()).add("end", LongType()).add("by_pattern", BooleanType())
+    kind = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("by_pattern", pa.bool_())])
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, max_bytes=1 << 20):
+            chars, begins = one_byte_each(batch["text"])
+            spans = [[] for _ in range(len(batch))]
+            for text, *span in pattern_spans(chars, begins):
+                spans[text].append((*span, True))
+            for text, start, end, tag in shared.value.spans(chars, begins) if shared.value else ():
+                if all(end < a or b < start for a, b, _, known in spans[text] if known):
+                    spans[text].append((start, end, tag, False))
+            listed = [[dict(kind=KINDS[k - 1], start=a, end=b, by_pattern=p) for a, b, k, p in sorted(s, key=lambda x: (x[0], x[2]))]
+                      for s in spans]
+            yield pa.RecordBatch.from_arrays([*batch["row"].flatten(), pa.array(listed, pa.list_(kind))], [*own, "spans"])
+
+    rows = docs.select(F.struct(*own).alias("row"), F.col(text_column).alias("text"))
+    return rows.mapInArrow(found, StructType([docs.schema[c] for c in own]).add("spans", ArrayType(one)))
 def find(docs: DataFrame, model: Tagger | None, text_column: str = "text") -> DataFrame:
     """Add ``spans`` to every row: kind, start and end (characters from 0, end exclusive) and whether a pattern found it.
 
