@@ -323,7 +323,7 @@ def _train(by_label: list[list[tuple[bytes, int, int]]], steps: int, hidden: int
     return model
 
 
-def fit(docs: DataFrame, per_kind: int = 400, steps: int = 700, hidden: int = 12, seed: int = 0,
+def fit(docs: DataFrame, per_kind: int = 400, steps: int = 450, hidden: int = 12, seed: int = 0,
         id_column: str = "doc_id", text_column: str = "text") -> Tagger | None:
     """Learn from a bounded sample; None where the patterns find nothing to learn from.
 
