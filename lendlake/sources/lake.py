@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lendlake.session import warehouse_root
+from lendlake.session import scratch_dir, warehouse_root
 
 LAYERS = ("staging", "clean", "features")
 
@@ -89,6 +89,13 @@ def write_version(df: DataFrame, layer: str, table: str,
     return path
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write an intermediate result to the shared folder and read it back, so that several steps can use it."""
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def replace_table(df: DataFrame, layer: str, table: str,
                   partition_by: list[str] | None = None) -> DataFrame:
     """Write a new version and repoint the table to it; return the table."""
