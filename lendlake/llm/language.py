@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
-from lendlake.llm.words import text_slices, words_of
+from lendlake.llm.tokens import forget_encoder
+from lendlake.llm.words import SLICE_BYTES, text_slices, words_of
 
 UNDETERMINED = "und"
 TABLE_BITS = 17
@@ -187,13 +188,19 @@ def fit(docs: DataFrame, per_language: int = 400, chains: int = 4000, epochs: in
     return model
 
 
-def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) to every row; ``und`` and 0 where the text is NULL or has no letter."""
+def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text",
+             slice_bytes: int = SLICE_BYTES) -> DataFrame:
+    """Add ``lang_pred`` and ``score`` (0 to 1) to every row; ``und`` and 0 where the text is NULL or has no letter.
+
+    A model that had nothing to learn from answers ``und`` and 1 for every text with a
+    letter.  Tasks hold about ``slice_bytes`` of text at a time.  Repeated rows get the same answer.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     own = [c for c in docs.columns if c not in ("lang_pred", "score")]
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, text_column):
+        forget_encoder()
+        for batch in text_slices(batches, text_column, slice_bytes):
             names, shares = shared.value.identify(batch[text_column])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(shares)],
                                              [*batch.schema.names, "lang_pred", "score"])

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from lendlake.llm.stored import stored
-from lendlake.llm.words import Words, hashes, mixed, ranges, text_slices, words_of
+from lendlake.llm.tokens import forget_encoder
+from lendlake.llm.words import SLICE_BYTES, Words, hashes, mixed, ranges, text_slices, words_of
 
 SKETCH_BITS = 30  # counters in each of the two rows, as a power of two, at most
 SLICE_BITS = 6
@@ -75,7 +76,7 @@ def _counters(anchors: np.ndarray, row: int) -> np.ndarray:
     return (mixed(anchors ^ SEEDS[row]) >> np.uint64(64 - SKETCH_BITS)).astype(np.uint32)
 
 
-def _sketch(texts: DataFrame, window: int) -> tuple[list[np.ndarray], int]:
+def _sketch(texts: DataFrame, window: int, slice_bytes: int) -> tuple[list[np.ndarray], int]:
     """Merged sketch: for both rows a bit for each counter above one, and by how many bits counters were folded.
 
     Tasks send the counters they touch, each twice at most.  The merged
@@ -83,7 +84,8 @@ def _sketch(texts: DataFrame, window: int) -> tuple[list[np.ndarray], int]:
     beyond that more windows are grouped than need be, and the result is the same.
     """
     def touched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        forget_encoder()
+        for batch in text_slices(batches, max_bytes=slice_bytes):
             marks = _Windows(words_of(batch["text"]), window).marks
             for row in range(2):
                 found = np.sort(_counters(marks, row))
@@ -126,16 +128,17 @@ def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.concatenate([[False], same]) | np.concatenate([same, [False]])
 
 
-def repeated_windows(docs: DataFrame, window: int = 35, text_column: str = "text") -> DataFrame:
+def repeated_windows(docs: DataFrame, window: int = 35, text_column: str = "text",
+                     slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """``text_hash`` and ``starts`` (arrays of 32-bit word numbers) of windows whose words start elsewhere too."""
     texts = docs.select(F.col(text_column).alias("text"))
-    rows, fold = _sketch(texts, window)
+    rows, fold = _sketch(texts, window, slice_bytes)
     sketch = docs.sparkSession.sparkContext.broadcast(rows)
     buckets = max(64, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         above = sketch.value
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=slice_bytes):
             found = words_of(batch["text"])
             windows = _Windows(found, window)
             keep = np.ones(len(windows.anchors), bool)
@@ -215,14 +218,16 @@ def repeated_windows(docs: DataFrame, window: int = 35, text_column: str = "text
             .mapInArrow(grouped, "text_hash long, starts binary"))
 
 
-def remove_repeats(docs: DataFrame, window: int = 35, text_column: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 35, text_column: str = "text",
+                   slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Cut every word covered by a window of ``window`` words that starts anywhere else too.
 
     All copies go, the first included; windows are judged on the input.  Other
     words keep their white space.  Returns the rows and columns of ``docs`` with
-    the shortened text, ``n_words`` (before) and ``n_removed``.  NULL texts stay NULL.
+    the shortened text, ``n_words`` (before) and ``n_removed``, which replace columns of
+    these names.  NULL texts stay NULL.  Tasks hold about ``slice_bytes`` of text at a time.
     """
-    found = repeated_windows(docs, window, text_column).groupBy("text_hash").agg(
+    found = repeated_windows(docs, window, text_column, slice_bytes).groupBy("text_hash").agg(
         F.collect_list("starts").alias("repeat_starts"))
     own = [c for c in docs.columns if c not in ("n_words", "n_removed")]
     hashed = docs.select(F.struct(*own).alias("row"), F.col(text_column).alias("text"),
@@ -230,7 +235,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, text_column: str = "text")
     joined = hashed.join(found, "text_hash", "left").select("row", "text", "repeat_starts")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=slice_bytes):
             words = words_of(batch["text"])
             covered = np.zeros(len(words.codes) + 1, np.int64)
             for i in np.flatnonzero(batch["repeat_starts"].is_valid().to_numpy(zero_copy_only=False)):

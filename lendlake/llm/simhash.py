@@ -169,4 +169,5 @@ def keep_one(docs: DataFrame, shingle: int = 4, distance: int = 4, id_column: st
     groups = near_duplicates(docs, shingle, distance, id_column, text_column)
     kept = groups.groupBy("group_bits").agg(F.min(key).alias("row_key")).select("row_key")
     own = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
-    return docs.withColumn("row_key", own).dropDuplicates(["row_key"]).join(kept, "row_key").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), own.alias("row_key")).dropDuplicates(["row_key"])
+    return rows.join(kept, "row_key").select("row.*")

@@ -94,6 +94,11 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+def forget_encoder() -> None:
+    """Give back the memory that earlier tasks' encoders hold in a reused Python worker."""
+    encoder.cache_clear()
+
+
 def with_end(ids: np.ndarray, begins: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Append ``end_id`` to each text's ids."""
     begins_out = begins + np.arange(len(begins))
