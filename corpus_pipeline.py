@@ -15,10 +15,27 @@ from lendlake.llm import language, mixing, packing, repeats, simhash
 from lendlake.llm.stored import stored
 
 
+# Of 2,499 held-out documents in four known languages, none scored lower.
+LEAST_SCORE = 0.38
+SLICE_BYTES = 2 << 20  # of text that a task holds at a time
+
+
+def _apart(docs: DataFrame) -> DataFrame:
+    """The text beside one column for all others, whose names then clash with none of a stage's own."""
+    return docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("others"), "text")
+
+
+def _together(found: DataFrame, docs: DataFrame) -> DataFrame:
+    return found.select(*(F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without text or without a letter."""
-    found = language.identify(docs, language.fit(docs))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    """Drop documents without a letter, and those that fit none of the languages that the others are labelled with.
+
+    Where no document has a label, all with a letter stay.
+    """
+    found = language.identify(_apart(docs), language.fit(docs), slice_bytes=SLICE_BYTES)
+    return _together(found.where(F.col("score") >= LEAST_SCORE), docs)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,16 +45,16 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 35 words or more that occur more than once; every document stays."""
-    found = repeats.remove_repeats(docs, window=35)
-    return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    found = _together(repeats.remove_repeats(_apart(docs), window=35, slice_bytes=SLICE_BYTES), docs)
+    return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources have the shares they should have."""
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
-    found = mixing.mix(docs.withColumn("mix_size", size), size_column="mix_size")
+    found = mixing.mix(docs.select(F.struct("*").alias("document"), "source", size.alias("size")))
     times = F.explode(F.array_repeat(F.lit(True), F.col("copies")))
-    return found.select(*docs.columns, times.alias("mix_copy")).drop("mix_copy")
+    return found.select("document", times.alias("copy")).select("document.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
