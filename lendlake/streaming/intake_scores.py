@@ -1,23 +1,28 @@
 """Scoring delivered applications as their files arrive.
 
 Each batch parses its records (malformed records and missing keys skipped),
-scores them with the fixed model, and writes them to its own partition of a
-score log.  The current score table is the log merged on read: per
-applicant, the record latest in (file name, line) order wins.  The merge is
-order-independent, so restarts, replays and batch sizes do not change it.
+scores them with the fixed model, and merges them into the score table: per
+applicant, the record latest in (file name, line) order wins.  The table is
+current after every batch.  The merge is order-independent, so restarts,
+replays and batch sizes do not change it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lendlake.functions.kinds import DECIMAL_PATTERN
 from lendlake.operators import scoring
 from lendlake.sources import intake
-from lendlake.streaming.common import LINES_SCHEMA, run_available, write_batch
+from lendlake.sources.keyed_table import KeyedTable
+from lendlake.streaming.common import LINES_SCHEMA, run_available
 
 KEY = "sk_id_curr"
+SCORES = T.StructType([
+    T.StructField(KEY, T.LongType()), T.StructField("probability", T.DoubleType()),
+    T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType())])
 
 
 def _number(c: str):
@@ -44,14 +49,16 @@ def score_records(lines: DataFrame) -> DataFrame:
         KEY, scoring.probability(scoring.logit()).alias("probability"), "source_file", "line_no")
 
 
-def current_scores(log: DataFrame) -> DataFrame:
+def current_scores(scores: DataFrame) -> DataFrame:
     """One row per applicant: the score of its latest record."""
     latest = F.max_by(F.struct("probability", "source_file", "line_no"), F.struct("source_file", "line_no"))
-    return log.groupBy(KEY).agg(latest.alias("s")).select(KEY, "s.probability", "s.source_file", "s.line_no")
+    return scores.groupBy(KEY).agg(latest.alias("s")).select(KEY, "s.probability", "s.source_file", "s.line_no")
 
 
-def score_intake_stream(spark: SparkSession, landing: str, checkpoint: str, log_path: str,
+def score_intake_stream(spark: SparkSession, landing: str, checkpoint: str, table_path: str,
                         files_per_batch: int = 1) -> DataFrame:
+    """Score everything in ``landing`` that was not scored before; return the score table kept at ``table_path``."""
+    table = KeyedTable(spark, table_path, KEY, SCORES)
     stream = (spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", "true")
               .parquet(landing))
 
@@ -60,7 +67,7 @@ def score_intake_stream(spark: SparkSession, landing: str, checkpoint: str, log_
             scores = score_records(df)
         except intake.NoHeader:
             return
-        write_batch(scores, log_path, batch_id)
+        table.update(batch_id, scores, current_scores)
 
     run_available(stream.writeStream.foreachBatch(per_batch), checkpoint)
-    return current_scores(spark.read.parquet(log_path))
+    return table.read()

@@ -4,9 +4,10 @@ from pyspark.sql import functions as F
 
 from lendlake.operators import features
 from lendlake.session import scratch_dir
+from lendlake.sources.keyed_table import KeyedTable
 from lendlake.streaming.instalments import installment_summary_stream
 from lendlake.streaming.intake_load import batch_report, chunked_stream_load
-from lendlake.streaming.intake_scores import score_intake_stream
+from lendlake.streaming.intake_scores import score_intake_stream, score_records
 from lendlake.operators.loading import first_acceptable_per_key
 from lendlake.sources import intake
 from tests.helpers import assert_same, to_pandas
@@ -23,10 +24,11 @@ def _land_payments(spark, odd, landing, parts):
 def test_instalment_stream_equals_batch_across_restart(spark, odd):
     run = scratch_dir(spark, "test-inst")
     rows = _land_payments(spark, odd, f"{run}/landing", 3)
-    installment_summary_stream(spark, f"{run}/landing", f"{run}/ckpt", f"{run}/partials")
+    first = installment_summary_stream(spark, f"{run}/landing", f"{run}/ckpt", f"{run}/tables")
+    assert_same(to_pandas(first), to_pandas(features.installment_features(rows)), ["sk_id_curr"])
     # a later delivery repeats rows already seen (copies) after a restart
     rows.limit(50).coalesce(1).write.parquet(f"{run}/landing/late")
-    live = installment_summary_stream(spark, f"{run}/landing", f"{run}/ckpt", f"{run}/partials")
+    live = installment_summary_stream(spark, f"{run}/landing", f"{run}/ckpt", f"{run}/tables")
     batch = features.installment_features(rows)
     assert_same(to_pandas(live), to_pandas(batch), ["sk_id_curr"])
 
@@ -57,8 +59,26 @@ def test_chunked_load_matches_batch_rules_and_reruns_add_nothing(spark, odd):
 
 def test_score_stream_keeps_latest_record(spark, odd):
     run = scratch_dir(spark, "test-scores")
-    _land_intake(spark, odd, f"{run}/landing")
-    scores = score_intake_stream(spark, f"{run}/landing", f"{run}/ckpt", f"{run}/log")
-    assert scores.count() == scores.select("sk_id_curr").distinct().count()
-    p = scores.agg(F.min("probability"), F.max("probability")).first()
-    assert 0 < p[0] <= p[1] < 1
+    lines = _land_intake(spark, odd, f"{run}/landing")
+    scores = score_intake_stream(spark, f"{run}/landing", f"{run}/ckpt", f"{run}/table")
+    latest = {}
+    for r in sorted(score_records(lines).collect(), key=lambda r: (r.source_file, r.line_no)):
+        latest[r.sk_id_curr] = tuple(r)
+    assert sorted(map(tuple, scores.collect())) == sorted(latest.values())
+
+
+def test_keyed_table_rewrites_touched_buckets_once_per_batch(spark):
+    rows = lambda *pairs: spark.createDataFrame(pairs, "k long, v long")
+    table = KeyedTable(spark, scratch_dir(spark, "test-keyed"), "k", rows((1, 1)).schema, buckets=8)
+    largest = lambda df: df.groupBy("k").agg(F.max("v").alias("v"))
+    current = lambda: {r.k: r.v for r in table.read().collect()}
+    assert current() == {}
+    table.update(0, rows(*((i, i) for i in range(50)), (None, 3)), largest)
+    first = table._state()[1]
+    table.update(1, rows((7, 100), (7, 5), (8, 1)), largest)
+    want = {**{i: i for i in range(50)}, None: 3, 7: 100}
+    assert current() == want
+    assert {b for b, f in table._state()[1].items() if f != first[b]} == set(table.touched(rows((7, 0), (8, 0))))
+    table.update(1, rows((7, 999)), largest)  # a replay of a committed batch
+    table.update(2, rows((1, 1)).limit(0), largest)
+    assert current() == want and table._state()[0] == 2
