@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -102,17 +103,32 @@ def with_next(docs: DataFrame, made: Callable[[list, list[str], list[str]], pa.R
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     ranges = max(2, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     cuts = rows.select("id").approxQuantile("id", [i / ranges for i in range(1, ranges)], 0.1 / ranges)
-    borders = F.array(*map(F.lit, sorted(set(cuts)))) if cuts else F.array().cast("array<double>")
-    place = F.size(F.filter(borders, lambda b: b < F.coalesce("id", F.lit(float("-inf")))))
-    rows = rows.withColumn("range", place)
+    borders = np.array(sorted(set(cuts)), float)
+
+    @F.pandas_udf("int")
+    def place(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(borders, ids.to_numpy(float)))
+
+    no_id = F.col("id").isNull()
+    number = F.coalesce("id", F.lit(0).cast(rows.schema["id"].dataType))  # pandas would round large ids beside NULL
+    rows = rows.withColumn("range", F.when(no_id, 0).otherwise(place(number)))
     # One row per range.
     firsts = sorted((r["range"], r["has_null"], r["first"]) for r in rows.groupBy("range").agg(
-        F.min("id").alias("first"), F.max(F.col("id").isNull()).alias("has_null")).collect())
-    extra = F.array().cast("array<struct<range:int,guest:boolean>>")
-    for i, (number, has_null, first) in enumerate(firsts):
-        before = F.array(F.struct(F.lit(firsts[i - 1][0]).alias("range"), F.lit(True).alias("guest")))
-        is_first = F.col("id").isNull() if has_null else F.col("id") == first
-        extra = F.when((F.col("range") == number) & is_first, before).otherwise(extra)
+        F.min("id").alias("first"), F.max(no_id).alias("has_null")).collect())
+    used = np.array([f[0] for f in firsts], int)
+    has_null, first = np.array([f[1] for f in firsts], bool), np.array([f[2] or 0 for f in firsts])
+
+    @F.pandas_udf("int")
+    def range_before(ranges: pd.Series, ids: pd.Series, missing: pd.Series) -> pd.Series:
+        """The range that needs a document as its last one's next, or -1."""
+        at = np.searchsorted(used, ranges.to_numpy())
+        is_first = np.where(has_null[at], missing.to_numpy(bool), first[at] == ids.to_numpy())
+        return pd.Series(np.where(is_first, used[at - 1], -1))
+
+    before = range_before("range", number, no_id).alias("before")
+    rows = rows.select("id", "text", "range", before)
+    guest = F.array(F.struct(F.col("before").alias("range"), F.lit(True).alias("guest")))
+    extra = F.when(F.col("before") >= 0, guest).otherwise(F.array().cast("array<struct<range:int,guest:boolean>>"))
     home = F.array(F.struct(F.col("range").alias("range"), F.lit(False).alias("guest")))
     dealt = rows.select("id", "text", F.xxhash64("text").alias("tie"), F.explode(F.concat(home, extra)).alias("at"))
     dealt = dealt.select("id", "text", "tie", "at.*")
