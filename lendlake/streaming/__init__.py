@@ -1,11 +1,8 @@
 """Restartable Structured Streaming jobs.
 
 Each job reads a landing folder with the file source, one or more files per
-micro-batch, and writes through ``foreachBatch``.  Every batch writes its own
-``batch_id`` partition with dynamic partition overwrite, so a batch replayed
-after a failure replaces its earlier partial output instead of adding to it;
-the checkpoint's commit log makes a restart resume after the last committed
-batch.  Results that depend on all batches are read back as merges over those
-partitions (merge-on-read), which keeps each batch's cost proportional to the
-batch.
+micro-batch, and writes through ``foreachBatch``.  The checkpoint's commit log
+makes a restart resume after the last committed batch.  The chunked load writes a
+``batch_id`` partition per batch, which a replay overwrites.  Scores and summaries
+are merged into keyed tables, which skip a batch that they hold already.
 """
