@@ -6,8 +6,8 @@ label, holding an over-long text or a value that does not fit, or when its key
 was loaded by an earlier record (file name, then line).  Loaded rows and
 rejects (file, line, reasons) and the batch's row counts are written to the
 batch's own partition (the counts beside the rejects, in ``<rejects>_batches``), so a
-replayed batch rewrites rather than duplicates; keys loaded by earlier batches
-are excluded with an anti join on the key column only.
+replayed batch rewrites rather than duplicates.  Keys loaded by earlier batches are
+found through a stored filter (``<table>_keys``), so a batch does not read them all.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from lendlake.operators.loading import first_acceptable_per_key
 from lendlake.sources import intake
 from lendlake.streaming.common import BATCH, LINES_SCHEMA, read_batches, run_available, write_batch
+from lendlake.streaming.loaded_keys import LoadedKeys
 
 KEY = "sk_id_curr"
 REJECTS = "source_file string, line_no bigint, reasons array<string>, raw_line string"
@@ -34,14 +35,16 @@ def load_batch(batch: DataFrame, batch_id: int, table_path: str, rejects_path: s
         return
     columns = [h.lower() for h in header]
     typed = intake.typed_with_reasons(intake.split_records(lines, header), header)
-    marked = first_acceptable_per_key(typed)
-    earlier = read_batches(spark, table_path, before=batch_id)
-    if earlier is not None:
-        seen = earlier.select(KEY).withColumn("__seen", F.lit(True))
+    acceptable = first_acceptable_per_key(typed).persist()
+    marked = acceptable
+    keys = LoadedKeys(spark, f"{table_path}_keys", KEY)
+    seen = keys.seen(marked.filter("loaded"), before=batch_id)
+    if seen is not None:
+        seen = seen.withColumn("__seen", F.lit(True))
         marked = marked.join(seen, KEY, "left").withColumn(
             "reasons", F.when(F.col("loaded") & F.col("__seen").isNotNull(), F.array(F.lit("duplicate_key")))
-            .otherwise(F.col("reasons"))).drop("__seen").withColumn("loaded", F.size("reasons") == 0)
-    marked = marked.persist()
+            .otherwise(F.col("reasons"))).drop("__seen").withColumn("loaded", F.size("reasons") == 0).persist()
+    keys.add(marked.filter("loaded"), batch_id)
     write_batch(marked.filter("loaded").select(*columns, F.col("file_name").alias("source_file")),
                 table_path, batch_id)
     write_batch(marked.filter(~F.col("loaded")).select(
@@ -53,6 +56,7 @@ def load_batch(batch: DataFrame, batch_id: int, table_path: str, rejects_path: s
                 .withColumnRenamed("file_name", "source_file"),
         f"{rejects_path}_batches", batch_id)
     marked.unpersist()
+    acceptable.unpersist()
     lines.unpersist()
 
 

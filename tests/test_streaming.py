@@ -8,6 +8,7 @@ from lendlake.sources.keyed_table import KeyedTable
 from lendlake.streaming.instalments import installment_summary_stream
 from lendlake.streaming.intake_load import batch_report, chunked_stream_load
 from lendlake.streaming.intake_scores import score_intake_stream, score_records
+from lendlake.streaming.loaded_keys import LoadedKeys
 from lendlake.operators.loading import first_acceptable_per_key
 from lendlake.sources import intake
 from tests.helpers import assert_same, to_pandas
@@ -82,3 +83,31 @@ def test_keyed_table_rewrites_touched_buckets_once_per_batch(spark):
     table.update(1, rows((7, 999)), largest)  # a replay of a committed batch
     table.update(2, rows((1, 1)).limit(0), largest)
     assert current() == want and table._state()[0] == 2
+
+
+def test_loaded_keys_are_found_exactly_even_by_a_full_filter(spark):
+    keys = lambda *found: spark.createDataFrame([(k,) for k in found], "k long")
+    for bitmaps in (1, 64):  # a single bitmap is full after the first batch
+        stored = LoadedKeys(spark, scratch_dir(spark, "test-loaded-keys"), "k", bitmaps, groups=4)
+        assert stored.seen(keys(1, 2), before=0) is None
+        stored.add(spark.range(0, 40_000, 2).withColumnRenamed("id", "k"), 0)
+        stored.add(keys(1, 3, None), 1)
+        stored.add(keys(1, 3, None), 1)  # a replay
+        asked = keys(0, 1, 3, 5, 38_000, 38_001, None, 0)
+        assert sorted(r.k for r in stored.seen(asked, before=2).collect()) == [0, 1, 3, 38_000]
+        assert sorted(r.k for r in stored.seen(asked, before=1).collect()) == [0, 38_000]
+
+
+def test_chunked_load_rejects_keys_of_earlier_files(spark):
+    run = scratch_dir(spark, "test-repeated-keys")
+    # Made up for the test: the second file repeats a key of the first.
+    files = [["7,0", "8,1"], ["8,0", "9,1", "9,0"]]
+    for i, records in enumerate(files):
+        lines = [(f"f{i}.csv", n, line) for n, line in enumerate(["SK_ID_CURR,TARGET", *records], 1)]
+        spark.createDataFrame(lines, "file_name string, line_no long, line string").coalesce(1).write.parquet(
+            f"{run}/landing/f{i}")
+        loaded = chunked_stream_load(spark, f"{run}/landing", f"{run}/ckpt", f"{run}/table", f"{run}/rejects")
+    assert sorted((r.sk_id_curr, r.target, r.source_file) for r in loaded.collect()) == [
+        (7, 0, "f0.csv"), (8, 1, "f0.csv"), (9, 1, "f1.csv")]
+    rejects = spark.read.parquet(f"{run}/rejects").collect()
+    assert sorted((r.line_no, tuple(r.reasons)) for r in rejects) == [(2, ("duplicate_key",)), (4, ("duplicate_key",))]
