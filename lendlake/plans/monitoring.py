@@ -1,13 +1,13 @@
-"""Monitoring jobs: payment behaviour from month to month, and drift of the model's features."""
+"""Monitoring jobs: payment behaviour from month to month, drift of the model's features, and risk by segment."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.operators import delinquency, drift
+from lendlake.operators import delinquency, drift, segments
 from lendlake.operators.features import KEY
 from lendlake.plans.features import build_modeling_table, build_scoring_table
-from lendlake.sources.tables import read_table
+from lendlake.sources.tables import LABEL, read_table
 
 
 def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,3 +18,9 @@ def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature of applicants awaiting a decision has moved from the training applicants."""
     return drift.stability_index(build_modeling_table(spark, data_dir), build_scoring_table(spark, data_dir), KEY)
+
+
+def default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default rate of every combination of text values that at least 5% of the labelled applicants share."""
+    applications = read_table(spark, data_dir, "application_train")
+    return segments.default_rates(applications, segments.text_columns(applications), LABEL)
