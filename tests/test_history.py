@@ -2,7 +2,7 @@
 
 import pytest
 
-from lendlake.operators import credit_history
+from lendlake.operators import changes, credit_history
 from lendlake.plans import history
 from lendlake.plans.sql import expected_sql
 from tests.helpers import assert_same, duck, to_pandas
@@ -38,3 +38,28 @@ def test_peaks_meet_on_shared_days(spark):
         "sk_id_curr long, days_credit long, days_enddate_fact double, amt_credit_sum double")
     got = sorted(map(tuple, credit_history.peak_open_credits(bureau).collect()))
     assert got == [(1, 3, 2, -5, 30.5), (3, 1, 1, -2, 0.0), (4, 3, 2, -8, 0.3)]
+
+
+def test_changed_rows_equal_a_full_comparison(spark):
+    nan = float("nan")
+    old = {k: (k, "a", 1.0, None) for k in range(-30, 400)}
+    new = dict(old)
+    for k in (-30, 5, 399):
+        del new[k]
+    del old[7], old[8]
+    new |= {20: (20, "A", 1.0, None), 21: (21, None, nan, 1.0), 22: (22, "a", None, 1.0), 23: (23, "a", nan, None)}
+    old |= {22: (22, "a", 1.0, None), 23: (23, "a", nan, None), 24: (24, "a", None, 1.0)}
+    table = lambda rows: spark.createDataFrame([*rows.values()], "leaf long, old string, x double, y double")
+
+    def plain(a, b):
+        same = lambda v, w: v == w or (v is not None and w is not None and v != v and w != w)
+        for k in {*a, *b}:
+            names = tuple(n for n, v, w in zip(("leaf", "old", "x", "y"), a.get(k, ()), b.get(k, ())) if not same(v, w))
+            if k not in a or k not in b or names:
+                yield k, "added" if k not in a else "removed" if k not in b else "changed", names
+
+    for a, b in ((old, new), (new, old), (old, old)):
+        got = changes.changed_rows(table(a), table(b), "leaf", keys_per_range=10).collect()
+        assert sorted((r.leaf, r.change, tuple(r.changed_columns)) for r in got) == sorted(plain(a, b))
+    with pytest.raises(ValueError, match="'x'"):
+        changes.changed_rows(table(old), table(new).drop("x"), "leaf")
