@@ -111,3 +111,11 @@ def test_chunked_load_rejects_keys_of_earlier_files(spark):
         (7, 0, "f0.csv"), (8, 1, "f0.csv"), (9, 1, "f1.csv")]
     rejects = spark.read.parquet(f"{run}/rejects").collect()
     assert sorted((r.line_no, tuple(r.reasons)) for r in rejects) == [(2, ("duplicate_key",)), (4, ("duplicate_key",))]
+
+
+def test_keyed_table_empties_replaced_buckets(spark):
+    rows = spark.createDataFrame([(1, 2)], "k long, v long")
+    table = KeyedTable(spark, scratch_dir(spark, "test-emptied"), "k", rows.schema)
+    table.update(0, rows)
+    table.update(1, rows.limit(0), replaced=table.touched(rows))
+    assert table.read().count() == 0
