@@ -15,9 +15,10 @@ def labelled(spark, data_root):
     return table.filter(F.col("target").isNotNull()).persist()
 
 
-def test_logistic_held_out_auc(spark, labelled):
+@pytest.mark.parametrize("kind", plans.MODEL_KINDS)
+def test_held_out_auc(spark, labelled, kind):
     train, test = models.holdout(labelled)
-    model, spec = models.fit(train, "logistic")
+    model, spec = models.fit(train, kind)
     scored = models.predict(model, spec, test, ["sk_id_curr", "target"])
     s = metrics.ranking_summary(metrics.labelled_scores(scored, F.col("probability"), F.col("target"))).first()
     assert s.n_pos >= 100 and s.n_neg >= 100
@@ -103,3 +104,30 @@ def test_tree_attributions_add_up_exactly(spark, odd):
     check = total.join(fx, "sk_id_curr").join(base, "sk_id_curr")
     worst = check.select(F.max(F.abs(F.col("s") - (F.col("fx") - F.col("fz"))))).first()[0]
     assert check.count() == 20 and worst < 1e-9
+
+
+def test_loaded_model_scores_like_the_saved_one(spark, sf001):
+    train, test = models.holdout(plans.labelled_rows(spark, sf001))
+    model, spec = models.fit(train, "boosted_trees")
+    before = {r.sk_id_curr: r.probability for r in models.predict(model, spec, test, [models.KEY]).collect()}
+    models.save_model(spark, model, spec, "default_boosted_trees")
+    loaded = models.load_latest(spark, "default_boosted_trees")
+    assert {r.sk_id_curr: r.probability for r in models.predict(*loaded, test, [models.KEY]).collect()} == before
+    scores = plans.score_with_saved_model(spark, sf001)
+    waiting = models.predict(model, spec, feature_plans.build_scoring_table(spark, sf001), [models.KEY])
+    assert sorted(map(tuple, scores.collect())) == sorted(map(tuple, waiting.collect()))
+
+
+def test_importances_over_folds(spark, sf001):
+    rows = plans.importance_stability(spark, sf001, folds=3).collect()
+    assert {r.feature for r in rows} == set(models.feature_spec(plans.labelled_rows(spark, sf001)).all)
+    assert all(r.n_folds == 3 and 1 <= r.min_rank <= r.max_rank <= len(rows) for r in rows)
+    assert sum(r.mean_importance for r in rows) == pytest.approx(1)
+
+
+def test_models_are_compared_on_one_split(spark, sf001):
+    rows = plans.train_default_models(spark, sf001).collect()
+    train, test = models.holdout(plans.labelled_rows(spark, sf001))
+    assert sorted(r.model for r in rows) == sorted(plans.MODEL_KINDS)
+    assert {(r.n_train, r.n_test) for r in rows} == {(train.count(), test.count())}
+    assert all(0 <= r.roc_auc <= 1 and 0 < r.average_precision <= 1 for r in rows)
