@@ -85,6 +85,16 @@ def test_spelling_variants(spark, monkeypatch, most):
         assert tuple(r) == (r.word, form[r.word], root, counts[r.word], len(near[r.word]), counts.get(form[r.word]))
 
 
+def test_letters_that_differ_only_by_an_accent_are_one_edit(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "USUAL_WORDS", 4)
+    letters = [*map(chr, range(97, 123)), *map(chr, range(0xC0, 0x100))]
+    rows = [(f"{i:03}".translate(str.maketrans("0123456789", "bcdfghjklm")) + "xx" + c, 3 + i % 5)
+            for i in range(3) for c in letters]
+    found = spelling.near_words(spark.createDataFrame(rows, "word string, n long")).collect()
+    words = [w for w, _ in rows]
+    assert {r.word: r.n_near for r in found} == {w: sum(_near(v, w) for v in words) for w in words}
+
+
 def _plain_spans(text):
     """The four patterns as they are usually written."""
     digits = lambda m: re.sub("[^0-9]", "", m)
