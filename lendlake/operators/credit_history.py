@@ -34,7 +34,8 @@ def _status_changes(bureau: DataFrame, balance: DataFrame) -> DataFrame:
         (F.row_number().over(by_month) == 1).cast("long").alias("known"))
     moved = lambda d: F.coalesce((F.col("delay") == d).cast("long"), F.lit(0)) - F.coalesce(
         (F.col("before") == d).cast("long"), F.lit(0))
-    return (steps.join(bureau.select(CREDIT, KEY).distinct(), CREDIT).groupBy(KEY, "day")
+    # Well compressed files look small, but a table of all credits is too much for the driver to pass around.
+    return (steps.join(bureau.select(CREDIT, KEY).distinct().hint("merge"), CREDIT).groupBy(KEY, "day")
             .agg(F.sum("known").alias("known"), *[F.sum(moved(d)).alias(f"in_{d}") for d in range(WORST + 1)]))
 
 
@@ -55,7 +56,7 @@ def status_at_application(applications: DataFrame, bureau: DataFrame, balance: D
     worst = F.coalesce(*[F.when(F.col(f"in_{d}") > 0, d) for d in range(WORST, -1, -1)])
     view = view.select(KEY, "day", F.col("known").alias("n_known"), late.alias("n_late"), worst.alias("worst_status"))
     count = lambda c: F.when(F.col("day").isNotNull(), F.coalesce(c, F.lit(0))).alias(c)
-    return asked.join(view, [KEY, "day"], "left").select("sk_id_prev", count("n_known"), count("n_late"), "worst_status")
+    return asked.join(view.hint("merge"), [KEY, "day"], "left").select("sk_id_prev", count("n_known"), count("n_late"), "worst_status")
 
 
 def peak_open_credits(bureau: DataFrame) -> DataFrame:

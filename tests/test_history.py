@@ -30,6 +30,16 @@ def test_status_counts_from_the_last_day_of_a_month(spark):
         (1, 1, 1, 3), (2, 0, 0, None), (3, 2, 0, 0), (4, None, None, None), (5, 0, 0, None)]
 
 
+def test_status_sends_no_table_through_the_driver(spark):
+    ids = spark.range(5)
+    applications = ids.selectExpr("id AS sk_id_prev", "id AS sk_id_curr", "-id AS days_decision")
+    bureau = ids.selectExpr("id AS sk_id_curr", "id AS sk_id_bureau")
+    balance = ids.selectExpr("id AS sk_id_bureau", "-id AS months_balance", "'1' AS status")
+    found = credit_history.status_at_application(applications, bureau, balance)
+    assert len(found.collect()) == 5
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_peaks_meet_on_shared_days(spark):
     nan = float("nan")
     bureau = spark.createDataFrame(
