@@ -17,7 +17,7 @@ from lendlake.functions.kinds import DECIMAL_PATTERN
 from lendlake.operators import scoring
 from lendlake.sources import intake
 from lendlake.sources.keyed_table import KeyedTable
-from lendlake.streaming.common import LINES_SCHEMA, run_available
+from lendlake.streaming.common import LINES_SCHEMA, run_available, spread
 
 KEY = "sk_id_curr"
 SCORES = T.StructType([
@@ -64,7 +64,7 @@ def score_intake_stream(spark: SparkSession, landing: str, checkpoint: str, tabl
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         try:
-            scores = score_records(df)
+            scores = score_records(spread(df))
         except intake.NoHeader:
             return
         table.update(batch_id, scores, current_scores)
