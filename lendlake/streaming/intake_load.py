@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from lendlake.operators.loading import first_acceptable_per_key
 from lendlake.sources import intake
-from lendlake.streaming.common import BATCH, LINES_SCHEMA, read_batches, run_available, write_batch
+from lendlake.streaming.common import BATCH, LINES_SCHEMA, read_batches, run_available, spread, write_batch
 from lendlake.streaming.loaded_keys import LoadedKeys
 
 KEY = "sk_id_curr"
@@ -27,14 +27,14 @@ REJECTS = "source_file string, line_no bigint, reasons array<string>, raw_line s
 
 def load_batch(batch: DataFrame, batch_id: int, table_path: str, rejects_path: str) -> None:
     spark = batch.sparkSession
-    lines = batch.persist()
+    lines = spread(batch).persist()
     try:
         header = intake.header_columns(lines)
     except intake.NoHeader:
         lines.unpersist()
         return
     columns = [h.lower() for h in header]
-    typed = intake.typed_with_reasons(intake.split_records(lines, header), header)
+    typed = intake.typed_with_reasons(intake.split_records(lines, header), header).persist()
     acceptable = first_acceptable_per_key(typed).persist()
     marked = acceptable
     keys = LoadedKeys(spark, f"{table_path}_keys", KEY)
@@ -57,6 +57,7 @@ def load_batch(batch: DataFrame, batch_id: int, table_path: str, rejects_path: s
         f"{rejects_path}_batches", batch_id)
     marked.unpersist()
     acceptable.unpersist()
+    typed.unpersist()
     lines.unpersist()
 
 

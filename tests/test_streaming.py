@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from lendlake.operators import features
 from lendlake.session import scratch_dir
 from lendlake.sources.keyed_table import KeyedTable
+from lendlake.streaming import intake_load, intake_scores
 from lendlake.streaming.instalments import installment_summary_stream
 from lendlake.streaming.intake_load import batch_report, chunked_stream_load
 from lendlake.streaming.intake_scores import score_intake_stream, score_records
@@ -119,3 +120,18 @@ def test_keyed_table_empties_replaced_buckets(spark):
     table.update(0, rows)
     table.update(1, rows.limit(0), replaced=table.touched(rows))
     assert table.read().count() == 0
+
+
+def test_lines_of_one_file_are_parsed_by_all_cores(spark, monkeypatch):
+    tasks = []
+    for module, name in ((intake_load.intake, "split_records"), (intake_scores, "score_records")):
+        usual = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda lines, *more, usual=usual: tasks.append(lines.rdd.getNumPartitions()) or usual(lines, *more))
+    run = scratch_dir(spark, "test-one-file")
+    header = "SK_ID_CURR,TARGET,EXT_SOURCE_1,EXT_SOURCE_2,EXT_SOURCE_3,AMT_CREDIT,AMT_INCOME_TOTAL"
+    lines = [("f.csv", n, f"{n},0,0.5,,,2,1" if n > 1 else header) for n in range(1, 100)]
+    spark.createDataFrame(lines, "file_name string, line_no long, line string").coalesce(1).write.parquet(f"{run}/landing")
+    loaded = chunked_stream_load(spark, f"{run}/landing", f"{run}/ckpt", f"{run}/table", f"{run}/rejects")
+    scores = score_intake_stream(spark, f"{run}/landing", f"{run}/ckpt-scores", f"{run}/scores")
+    assert loaded.count() == scores.count() == 98
+    assert set(tasks) == {spark.sparkContext.defaultParallelism}
