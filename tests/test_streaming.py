@@ -1,12 +1,13 @@
 """Streaming jobs: exact results, restarts and replays."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from lendlake.operators import features
 from lendlake.session import scratch_dir
 from lendlake.sources.keyed_table import KeyedTable
-from lendlake.streaming import intake_load, intake_scores
-from lendlake.streaming.instalments import installment_summary_stream
+from lendlake.streaming import arrears, intake_load, intake_scores
+from lendlake.streaming.instalments import PAYMENTS_SCHEMA, installment_summary_stream
 from lendlake.streaming.intake_load import batch_report, chunked_stream_load
 from lendlake.streaming.intake_scores import score_intake_stream, score_records
 from lendlake.streaming.loaded_keys import LoadedKeys
@@ -135,3 +136,18 @@ def test_lines_of_one_file_are_parsed_by_all_cores(spark, monkeypatch):
     scores = score_intake_stream(spark, f"{run}/landing", f"{run}/ckpt-scores", f"{run}/scores")
     assert loaded.count() == scores.count() == 98
     assert set(tasks) == {spark.sparkContext.defaultParallelism}
+
+
+@pytest.mark.parametrize("stream", [installment_summary_stream, arrears.arrears_alerts_stream])
+def test_tables_are_rewritten_ten_times_however_many_files_wait(spark, odd, stream):
+    run = scratch_dir(spark, "test-many-files")
+    rows = spark.createDataFrame(spark.read.parquet(f"{odd}/installments_payments.parquet").take(60), PAYMENTS_SCHEMA)
+    rows.repartition(23).write.parquet(f"{run}/landing")
+    found = stream(spark, f"{run}/landing", f"{run}/ckpt", f"{run}/tables")
+    if stream is installment_summary_stream:
+        table, want, key = "summary", features.installment_features(rows), ["sk_id_curr"]
+    else:
+        table, want, key = "results", arrears.alerts(arrears.states(rows)), ["sk_id_prev", "recorded_at"]
+    assert_same(to_pandas(found), to_pandas(want), key)
+    commits = spark.read.parquet(f"{run}/tables/{table}/commits/*").select("_metadata.file_path").distinct().count()
+    assert 1 < commits <= 10
