@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lendlake.sources import lake
 from lendlake.sources.keyed_table import KeyedTable
-from lendlake.streaming.common import run_available
+from lendlake.streaming.common import run_available, tenth_of_files
 from lendlake.streaming.instalments import PAYMENTS_SCHEMA
 
 LOAN = "sk_id_prev"
@@ -87,7 +87,7 @@ def alerts(rows: DataFrame) -> DataFrame:
                            F.col("state").alias("to_state")).filter("to_state > from_state")
 
 
-def _keep_current(spark: SparkSession, landing: str, checkpoint: str, path: str, files_per_batch: int,
+def _keep_current(spark: SparkSession, landing: str, checkpoint: str, path: str, files_per_batch: int | None,
                   facts: Step, merge: Step, derive: Step) -> DataFrame:
     """Merge the facts of each batch into a store and renew what follows from them; return the results."""
     empty = facts(spark.createDataFrame([], PAYMENTS_SCHEMA))
@@ -100,6 +100,7 @@ def _keep_current(spark: SparkSession, landing: str, checkpoint: str, path: str,
         touched = store.touched(changes)
         results.update(batch_id, derive(store.read(touched)), replaced=touched)
 
+    files_per_batch = files_per_batch or tenth_of_files(spark, landing, PAYMENTS_SCHEMA)
     stream = (spark.readStream.schema(PAYMENTS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .option("recursiveFileLookup", "true").parquet(landing))
     run_available(stream.writeStream.foreachBatch(per_batch), checkpoint)
@@ -107,12 +108,12 @@ def _keep_current(spark: SparkSession, landing: str, checkpoint: str, path: str,
 
 
 def arrears_spells_stream(spark: SparkSession, landing: str, checkpoint: str, path: str,
-                          files_per_batch: int = 1) -> DataFrame:
-    """Read what is new in ``landing``; return the table of spells of arrears."""
+                          files_per_batch: int | None = None) -> DataFrame:
+    """Read what is new in ``landing``, by default a tenth of its files at a time; return the table of spells of arrears."""
     return _keep_current(spark, landing, checkpoint, path, files_per_batch, periods, last_days, spells)
 
 
 def arrears_alerts_stream(spark: SparkSession, landing: str, checkpoint: str, path: str,
-                          files_per_batch: int = 1) -> DataFrame:
-    """Read what is new in ``landing``; return the table of alerts that hold by now."""
+                          files_per_batch: int | None = None) -> DataFrame:
+    """Read what is new in ``landing``, by default a tenth of its files at a time; return the table of alerts that hold by now."""
     return _keep_current(spark, landing, checkpoint, path, files_per_batch, states, worst_states, alerts)
