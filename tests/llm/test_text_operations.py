@@ -140,6 +140,15 @@ def test_gradients_of_the_character_model():
             values[at] = old
 
 
+def test_tagging_scores_equal_those_of_training():
+    random = np.random.default_rng(3)
+    normal = lambda *shape: random.normal(size=shape).astype(np.float32)
+    readers = tuple(private_data._Reader(normal(48, 64) * 30, normal(48, 12), normal(5, 12)) for _ in range(2))
+    model = private_data.Tagger(readers, normal(5, 5))
+    codes = random.integers(0, 64, (50, 70)).astype(np.uint8)
+    assert model.scores(codes) == pytest.approx(model.scores(codes, ([], [])), abs=1e-3)
+
+
 def test_chances_and_best_tags_equal_those_of_all_sequences():
     from itertools import product
     random = np.random.default_rng(2)
