@@ -151,3 +151,19 @@ def test_tables_are_rewritten_ten_times_however_many_files_wait(spark, odd, stre
     assert_same(to_pandas(found), to_pandas(want), key)
     commits = spark.read.parquet(f"{run}/tables/{table}/commits/*").select("_metadata.file_path").distinct().count()
     assert 1 < commits <= 10
+
+
+def test_many_files_load_in_few_micro_batches_with_a_number_each(spark):
+    run = scratch_dir(spark, "test-many-files")
+    # Made up for the test: every file repeats the last key of the file before it.
+    lines = [(f"f{i:02d}.csv", n, line) for i in range(24)
+             for n, line in enumerate(["SK_ID_CURR,TARGET", f"{i},0", f"{i + 1},1"], 1)]
+    df = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    df.withColumn("name", F.col("file_name")).repartition("name").write.partitionBy("name").parquet(f"{run}/landing")
+    for _ in range(2):
+        loaded = chunked_stream_load(spark, f"{run}/landing", f"{run}/ckpt", f"{run}/table", f"{run}/rejects")
+        assert sorted(r.sk_id_curr for r in loaded.collect()) == [*range(25)]
+        report = batch_report(spark, f"{run}/rejects").collect()
+        assert sorted(r.batch for r in report) == [*range(1, 25)] and len({r.source_file for r in report}) == 24
+        assert sum(r.n_rejected for r in report) == 23
+    assert spark.read.parquet(f"{run}/rejects_batches").select("micro_batch").distinct().count() <= 10
