@@ -37,29 +37,44 @@ def _keys(staged: DataFrame, column: str, kind: T.DataType) -> DataFrame:
     return staged.where(F.col(MALFORMED).isNull()).select(F.col(column).cast(kind).alias(column))
 
 
-def judged_records(staged: DataFrame, schema: T.StructType, one_per: str | None = None, link: str | None = None,
-                   parent_keys: DataFrame | None = None) -> DataFrame:
-    """Distinct well-formed records, typed, with ``__copies`` (how often each came) and ``__reason`` (NULL if clean).
+def conflicting_keys(records: DataFrame, column: str, kind: T.DataType) -> DataFrame:
+    """``__key`` of different records that share it; only records whose key is repeated are compared."""
+    key = F.col(column).cast(kind)
+    repeated = lake.written(records.groupBy(key.alias("__key")).count().where("count > 1").select("__key"), "repeated-keys")
+    return (records.join(repeated, key.eqNullSafe(F.col("__key"))).distinct()
+            .groupBy("__key").count().where("count > 1").select("__key"))
+
+
+def orphan_keys(records: DataFrame, column: str, kind: T.DataType, parent_keys: DataFrame) -> DataFrame:
+    """``__key`` that records name and no parent has, NULL included."""
+    known = parent_keys.select(F.col(column).alias("__parent")).distinct()
+    return records.select(F.col(column).cast(kind).alias("__key")).distinct().join(
+        known, F.col("__key") == F.col("__parent"), "left_anti")
+
+
+def split_records(staged: DataFrame, schema: T.StructType, one_per: str | None = None, link: str | None = None,
+                  parent_keys: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(clean, set aside): distinct well-formed records, typed; those set aside have their ``reason`` first.
 
     ``conflict``: the key ``one_per`` also has a different record; ``orphan``: no
-    parent has the key ``link``.  Copies are combined before any join, so a
-    record that came very often costs no more than another.  A field that does
-    not fit its type is an error.
+    parent has the key ``link``.  The keys at fault are found and stored first.  They are
+    few in most deliveries, so whole records are shuffled only to remove copies.
+    A field that does not fit its type is an error.
     """
-    names = schema.fieldNames()
-    records = (staged.where(F.col(MALFORMED).isNull()).groupBy(*names).agg(F.count("*").alias("__copies"))
-               .select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema), "__copies"))
-    reason = F.lit(None).cast("string")
+    records = staged.where(F.col(MALFORMED).isNull()).select(*schema.fieldNames())
+    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema]
+    faults = []
     if one_per:
-        repeated = records.groupBy(one_per).count().where("count > 1").select(
-            F.col(one_per).alias("__key"), F.lit(True).alias("__repeated"))
-        records = records.join(repeated, F.col(one_per).eqNullSafe(F.col("__key")), "left")
-        reason = F.when(F.col("__repeated"), "conflict")
+        faults.append(("conflict", one_per, conflicting_keys(records, one_per, schema[one_per].dataType)))
     if link:
-        known = parent_keys.select(F.col(link).alias("__parent")).distinct()
-        records = records.join(known, F.col(link) == F.col("__parent"), "left")
-        reason = F.coalesce(reason, F.when(F.col("__parent").isNull(), "orphan"))
-    return records.select(*names, "__copies", reason.alias("__reason"))
+        faults.append(("orphan", link, orphan_keys(records, link, schema[link].dataType, parent_keys)))
+    aside = records.limit(0).select(F.lit("").alias("reason"), *typed)
+    for reason, column, keys in faults:
+        keys = lake.written(keys, f"{reason}-keys")
+        at_fault = F.col(column).cast(schema[column].dataType).eqNullSafe(F.col("__key"))
+        aside = aside.unionByName(records.join(keys, at_fault, "left_semi").distinct().select(F.lit(reason).alias("reason"), *typed))
+        records = records.join(keys, at_fault, "left_anti")
+    return records.distinct().select(*typed), aside
 
 
 def clean_deliveries(spark: SparkSession, deliveries: dict[str, str], schemas: dict[str, T.StructType],
@@ -83,17 +98,17 @@ def clean_deliveries(spark: SparkSession, deliveries: dict[str, str], schemas: d
         for source in sources:
             found = _keys(staged[source], link, schema[link].dataType)
             keys = found if keys is None else keys.unionByName(found)
-        judged = lake.written(judged_records(staged[name], schema, one_per_key.get(name), link, keys), "judged-records")
-        malformed = staged[name].where(F.col(MALFORMED).isNotNull())
-        lake.replace_table(judged.where("__reason IS NULL").select(*schema.fieldNames()), "clean", name)
-        aside = judged.where("__reason IS NOT NULL").select(
-            F.col("__reason").alias("reason"), F.lit(None).cast("string").alias("raw_line"), *schema.fieldNames())
-        lake.replace_table(aside.unionByName(malformed.select(
+        clean, aside = split_records(staged[name], schema, one_per_key.get(name), link, keys)
+        clean = lake.replace_table(clean, "clean", name)
+        aside = aside.select("reason", F.lit(None).cast("string").alias("raw_line"), *schema.fieldNames())
+        malformed = staged[name].where(F.col(MALFORMED).isNotNull()).select(
             F.lit("malformed").alias("reason"), F.col(MALFORMED).alias("raw_line"),
-            *(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))), "clean", f"{name}_quarantine")
-        counts = judged.agg(F.coalesce(F.sum(F.col("__copies") - 1), F.lit(0)), F.count_if(F.col("__reason") == "conflict"),
-                            F.count_if(F.col("__reason") == "orphan"), F.count_if(F.col("__reason").isNull())).first()
-        counts = (malformed.count(), *counts)
-        report.append((name, staged[name].count(), *counts))
+            *(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        quarantine = lake.replace_table(aside.unionByName(malformed), "clean", f"{name}_quarantine")
+        found = dict(quarantine.groupBy("reason").count().collect())
+        n_records, n_clean = staged[name].count(), clean.count()
+        n_malformed, n_conflicts, n_orphans = (found.get(r, 0) for r in ("malformed", "conflict", "orphan"))
+        n_copies = n_records - n_malformed - n_conflicts - n_orphans - n_clean
+        report.append((name, n_records, n_malformed, n_copies, n_conflicts, n_orphans, n_clean))
     return spark.createDataFrame(report, "source string, n_records long, n_malformed long, n_copies long, "
                                          "n_conflicts long, n_orphans long, n_clean long")

@@ -7,10 +7,12 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lendlake.operators import features
 from lendlake.plans import checks, profiling
 from lendlake.plans import features as plans
+from lendlake.plans.deliveries import split_records
 from lendlake.plans.sql import expected_sql
 from tests.helpers import assert_same, duck, to_pandas
 
@@ -92,3 +94,14 @@ def test_exact_with_a_hot_applicant_and_a_block_of_copies(spark, odd, tmp_path):
     con.execute(f"CREATE OR REPLACE VIEW installments_payments AS SELECT * FROM read_parquet('{out}')")
     want = con.execute(expected_sql("installment_features")).df()
     assert_same(got, want, ["sk_id_curr"])
+
+
+def test_delivered_records_are_shuffled_only_to_remove_copies(spark, static_plans):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100000")
+    parents = spark.range(100_000).withColumnRenamed("id", "loan")  # too many to broadcast
+    staged = spark.sql("SELECT string(id) loan, string(id % 2) amount, string(null) malformed_line FROM range(99990, 100003)")
+    clean, aside = split_records(staged.union(staged), T.StructType.fromDDL("loan long, amount long"), link="loan", parent_keys=parents)
+    operators = " ".join(plan_tree(clean))
+    assert operators.count(" Exchange (") == 1 and "SortMergeJoin" not in operators
+    assert sorted(map(tuple, clean.collect())) == [(i, i % 2) for i in range(99990, 100000)]
+    assert sorted(map(tuple, aside.collect())) == [("orphan", i, i % 2) for i in range(100000, 100003)]
